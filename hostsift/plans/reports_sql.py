@@ -10,6 +10,8 @@ from __future__ import annotations
 from hostsift.functions.domains import LABEL
 from hostsift.functions.text import LOCALHOST_PREFIXES, WHITESPACE_CHARS, WHITESPACE_CLASS
 
+__all__ = ["WHITESPACE_CHARS", "line_parse_ctes"]
+
 _NAME = LABEL + r"(?:\." + LABEL + r")*"
 _ADBLOCK = r"^\|\|(" + _NAME + r")\^"
 _HOSTS = r"^(?:0\.0\.0\.0|127\.0\.0\.1|::1?)" + WHITESPACE_CLASS + "+(" + _NAME + ")"
@@ -20,7 +22,7 @@ _NOISE = " OR ".join(["s = ''", "starts_with(s, '#')", "starts_with(s, '!')", "s
 ])
 
 # Catalog, latest bodies, parsed lines, extracted domains, rules and survivors.
-COMPILE_CTES_SQL = f"""
+_COMPILE_CTES = f"""
 catalog AS (
   SELECT name AS source_name, CAST(source_id AS BIGINT) AS source_id, url,
          coalesce(nsfw, false) AS nsfw, coalesce(preserve, false) AS preserve
@@ -37,23 +39,7 @@ bodies AS (
 body_lines AS (
   SELECT b.source_id, b.is_general, fl.source_name, fl.fetch_id, fl.line_no, fl.line, trim(fl.line, '{_WS}') AS s
   FROM feed_lines fl JOIN bodies b ON fl.fetch_id = b.fetch_id),
-parsed AS (
-  SELECT *,
-    CASE WHEN {_NOISE} THEN 'noise'
-         WHEN regexp_matches(s, '{_ADBLOCK}') THEN 'adblock'
-         WHEN regexp_matches(s, '{_HOSTS}') THEN 'hosts'
-         WHEN regexp_matches(s, '{_BARE}') THEN 'bare' END AS syntax
-  FROM body_lines),
-named AS (
-  SELECT *,
-    CASE syntax WHEN 'adblock' THEN regexp_extract(s, '{_ADBLOCK}', 1)
-                WHEN 'hosts' THEN regexp_extract(s, '{_HOSTS}', 1)
-                WHEN 'bare' THEN s END AS name
-  FROM parsed),
-extracted AS (
-  SELECT source_id, is_general, source_name, fetch_id, line_no, lower(name) AS domain, syntax AS format
-  FROM named WHERE name IS NOT NULL AND contains(name, '.') AND length(name) <= 253),
-rules AS (
+{{PARSE}}rules AS (
   SELECT DISTINCT CASE WHEN starts_with(s, '*.') THEN substr(s, 3) ELSE s END AS rule_domain,
          starts_with(s, '*.') AS is_wildcard
   FROM (SELECT lower(trim(line, '{_WS}')) AS s FROM allowlist_lines)
@@ -78,6 +64,33 @@ tiers AS (
 """
 
 
+def line_parse_ctes(lines_cte: str) -> str:
+    """CTEs ``parsed``, ``named`` and ``extracted`` over a CTE of stripped lines (column ``s``)."""
+    return _PARSE_TEMPLATE.replace("FROM body_lines)", f"FROM {lines_cte})")
+
+
+_PARSE_TEMPLATE = f"""parsed AS (
+  SELECT *,
+    CASE WHEN {_NOISE} THEN 'noise'
+         WHEN regexp_matches(s, '{_ADBLOCK}') THEN 'adblock'
+         WHEN regexp_matches(s, '{_HOSTS}') THEN 'hosts'
+         WHEN regexp_matches(s, '{_BARE}') THEN 'bare' END AS syntax
+  FROM body_lines),
+named AS (
+  SELECT *,
+    CASE syntax WHEN 'adblock' THEN regexp_extract(s, '{_ADBLOCK}', 1)
+                WHEN 'hosts' THEN regexp_extract(s, '{_HOSTS}', 1)
+                WHEN 'bare' THEN s END AS name
+  FROM parsed),
+extracted AS (
+  SELECT source_id, is_general, source_name, fetch_id, line_no, lower(name) AS domain, syntax AS format
+  FROM named WHERE name IS NOT NULL AND contains(name, '.') AND length(name) <= 253),
+"""
+
+# Catalog, latest bodies, parsed lines, extracted domains, rules and survivors.
+COMPILE_CTES_SQL = _COMPILE_CTES.replace("{PARSE}", line_parse_ctes("body_lines"))
+
+
 def _with(body: str) -> str:
     return "WITH " + COMPILE_CTES_SQL + body
 

@@ -171,3 +171,46 @@ FROM catalog c LEFT JOIN (
   SELECT source_name, last_changed_at,
     CAST(floor((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00:00') - epoch_us(last_changed_at)) / 86400000000.0) AS BIGINT) AS d
   FROM merged) m USING (source_name)"""
+
+
+def _sets_ctes() -> str:
+    from hostsift.plans.reports_sql import WHITESPACE_CHARS, line_parse_ctes
+
+    return f"""
+ok AS (SELECT DISTINCT fetch_id, source_name, fetched_at FROM feed_fetches WHERE error IS NULL),
+all_lines AS (
+  SELECT CAST(NULL AS BIGINT) AS source_id, CAST(NULL AS BOOLEAN) AS is_general, fl.source_name, fl.fetch_id,
+         fl.line_no, fl.line, trim(fl.line, '{WHITESPACE_CHARS}') AS s
+  FROM feed_lines fl WHERE fl.fetch_id IN (SELECT fetch_id FROM ok)),
+{line_parse_ctes("all_lines")}
+sets AS (SELECT DISTINCT fetch_id, domain FROM extracted),
+seq AS (SELECT *, lag(fetch_id) OVER (PARTITION BY source_name ORDER BY fetched_at, fetch_id) AS previous_fetch_id FROM ok)"""
+
+
+SNAPSHOT_DIFFS_SQL = f"""WITH {_sets_ctes()},
+cur AS (SELECT q.fetch_id, s.domain FROM seq q JOIN sets s ON s.fetch_id = q.fetch_id WHERE q.previous_fetch_id IS NOT NULL),
+prv AS (SELECT q.fetch_id, s.domain FROM seq q JOIN sets s ON s.fetch_id = q.previous_fetch_id),
+j AS (SELECT coalesce(c.fetch_id, p.fetch_id) AS fetch_id, c.domain IS NOT NULL AS in_c, p.domain IS NOT NULL AS in_p
+      FROM cur c FULL OUTER JOIN prv p ON c.fetch_id = p.fetch_id AND c.domain = p.domain)
+SELECT q.fetch_id, q.previous_fetch_id, q.source_name,
+  CAST(count(*) FILTER (WHERE in_c AND NOT in_p) AS BIGINT) AS added,
+  CAST(count(*) FILTER (WHERE in_p AND NOT in_c) AS BIGINT) AS removed,
+  CAST(count(*) FILTER (WHERE in_c AND in_p) AS BIGINT) AS kept
+FROM seq q LEFT JOIN j ON j.fetch_id = q.fetch_id
+WHERE q.previous_fetch_id IS NOT NULL GROUP BY q.fetch_id, q.previous_fetch_id, q.source_name"""
+
+DOMAIN_HISTORY_SQL = f"""WITH {_sets_ctes()},
+latest AS (SELECT source_name, arg_max(fetch_id, (fetched_at, fetch_id)) AS latest_id FROM ok GROUP BY source_name)
+SELECT q.source_name, s.domain, min(q.fetched_at) AS first_seen, max(q.fetched_at) AS last_seen,
+  CAST(count(*) AS BIGINT) AS snapshots, bool_or(q.fetch_id = l.latest_id) AS in_latest
+FROM sets s JOIN seq q ON q.fetch_id = s.fetch_id JOIN latest l ON l.source_name = q.source_name
+GROUP BY q.source_name, s.domain"""
+
+FEED_SHRINK_ALERTS_SQL = f"""WITH {_sets_ctes()},
+sizes AS (SELECT fetch_id, count(*) AS n FROM sets GROUP BY fetch_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source_name ORDER BY fetched_at DESC, fetch_id DESC) AS age
+           FROM seq WHERE source_name IN (SELECT name FROM feed_sources))
+SELECT r.source_name, r.fetch_id, CAST(coalesce(p.n, 0) AS BIGINT) AS previous_domains,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS latest_domains
+FROM ranked r LEFT JOIN sizes c ON c.fetch_id = r.fetch_id LEFT JOIN sizes p ON p.fetch_id = r.previous_fetch_id
+WHERE r.age = 1 AND r.previous_fetch_id IS NOT NULL AND coalesce(p.n, 0) > 0 AND coalesce(c.n, 0) < 0.5 * coalesce(p.n, 0)"""

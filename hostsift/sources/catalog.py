@@ -99,7 +99,7 @@ def validate_catalog_texts(drafts: DataFrame, id_col: str = "draft_id", body_col
             F.concat(F.lit("entry "), i.cast("string"), F.lit(" "), _entry_problem(e)),
         ),
     )
-    first_problem = F.element_at(F.array_compact(problems), 1)
+    first_problem = F.try_element_at(F.array_compact(problems), F.lit(1))
     parsed = drafts.select(F.col(id_col), doc.alias("doc")).withColumn("items", items)
     error = (
         F.when(F.col("doc").isNull(), F.lit("not valid JSON"))

@@ -17,14 +17,14 @@ _INTEGER = r"^[+-]?[0-9]+$"
 
 def _fields(files: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), "\t", -1)
-    id_text = F.btrim(F.element_at(parts, 2), F.lit(" "))
+    id_text = F.btrim(F.try_element_at(parts, F.lit(2)), F.lit(" "))
     return files.select(
         "file_id",
         "line_no",
         (F.size(parts) == 3).alias("well_formed"),
-        F.element_at(parts, 1).alias("domain"),
+        F.try_element_at(parts, F.lit(1)).alias("domain"),
         id_text.alias("id_text"),
-        F.element_at(parts, 3).alias("flag"),
+        F.try_element_at(parts, F.lit(3)).alias("flag"),
     ).withColumn("bad_id", F.col("well_formed") & ~F.col("id_text").rlike(_INTEGER))
 
 

@@ -25,6 +25,9 @@ CASES = [
     ("catalog_feed_health", q.catalog_feed_health, s.CATALOG_FEED_HEALTH_SQL),
     ("uncatalogued_fetches", q.uncatalogued_fetches, s.UNCATALOGUED_FETCHES_SQL),
     ("url_mismatches", q.url_mismatches, s.URL_MISMATCHES_SQL),
+    ("snapshot_diffs", q.snapshot_diffs, s.SNAPSHOT_DIFFS_SQL),
+    ("domain_history", q.domain_history, s.DOMAIN_HISTORY_SQL),
+    ("feed_shrink_alerts", q.feed_shrink_alerts, s.FEED_SHRINK_ALERTS_SQL),
 ]
 
 
