@@ -226,3 +226,21 @@ rows AS (
 SELECT section, CAST(row_number() OVER (PARTITION BY section ORDER BY unique_contribution DESC, source_id) AS INT) AS rank,
        source_name, url, total_domains, unique_contribution
 FROM rows""")
+
+
+def compile_ctes_as_of(as_of: str) -> str:
+    """The compile CTEs with each feed's body taken as of a past instant (UTC text)."""
+    return COMPILE_CTES_SQL.replace(
+        "FROM feed_fetches WHERE error IS NULL)",
+        f"FROM feed_fetches WHERE error IS NULL AND fetched_at <= TIMESTAMPTZ '{as_of}+00:00')",
+    )
+
+
+REPLAY_COMPILE_SQL = "WITH " + compile_ctes_as_of("2026-03-01 00:00:00") + "SELECT tier, domain FROM tiers"
+
+TIER_DIFF_SQL = (
+    "WITH a AS (WITH " + compile_ctes_as_of("2026-02-01 00:00:00") + "SELECT tier, domain FROM tiers), "
+    "b AS (WITH " + compile_ctes_as_of("2026-03-01 00:00:00") + "SELECT tier, domain FROM tiers) "
+    "SELECT tier, domain, 'added' AS change FROM (SELECT * FROM b EXCEPT SELECT * FROM a) "
+    "UNION ALL SELECT tier, domain, 'removed' FROM (SELECT * FROM a EXCEPT SELECT * FROM b)"
+)
