@@ -244,3 +244,18 @@ TIER_DIFF_SQL = (
     "SELECT tier, domain, 'added' AS change FROM (SELECT * FROM b EXCEPT SELECT * FROM a) "
     "UNION ALL SELECT tier, domain, 'removed' FROM (SELECT * FROM a EXCEPT SELECT * FROM b)"
 )
+
+# Survivor sets per catalog feed with a latest body: (source_name, domain).
+_FEED_SETS = """
+, feed_sets AS (SELECT DISTINCT e.source_name, e.source_id, e.is_general, e.domain
+                FROM extracted e JOIN survivors s ON e.domain = s.domain),
+sizes AS (SELECT source_name, count(*) AS n FROM feed_sets GROUP BY source_name),
+pairs AS (
+  SELECT a.source_name AS source_a, b.source_name AS source_b, count(*) AS shared
+  FROM feed_sets a JOIN feed_sets b ON a.domain = b.domain AND encode(a.source_name) < encode(b.source_name)
+  GROUP BY 1, 2)"""
+
+SOURCE_OVERLAP_PAIRS_SQL = _with(_FEED_SETS + """
+SELECT p.source_a, p.source_b, CAST(p.shared AS BIGINT) AS shared,
+       p.shared / (sa.n + sb.n - p.shared) AS jaccard
+FROM pairs p JOIN sizes sa ON sa.source_name = p.source_a JOIN sizes sb ON sb.source_name = p.source_b""")
