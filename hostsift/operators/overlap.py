@@ -43,7 +43,7 @@ def _block_pairs(incidence: DataFrame, n_feeds: int, block: int, partitions: int
 
 
 def _product_fn(block: int):
-    def product(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def product(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         _, bi, bj = (int(k) for k in key)
         codes, _ = pd.factorize(pdf["domain"])
         idx = pdf["idx"].to_numpy()
@@ -174,7 +174,7 @@ def minhash_signatures(incidence: DataFrame, k: int = MINHASH_SIZE) -> DataFrame
 
 
 def _similarity_fn(block: int, k: int):
-    def compare(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = (int(x) for x in key)
         blk = pdf["idx"].to_numpy() // block
         left = pdf[blk == bi]

@@ -143,3 +143,11 @@ def feed_shrink_alerts(spark: SparkSession, folder: str, ratio: float = 0.5) ->
         F.coalesce("latest_domains", F.lit(0)).cast("bigint").alias("latest_domains"),
     )
     return rows.filter((F.col("previous_domains") > 0) & (F.col("latest_domains") < F.lit(ratio) * F.col("previous_domains")))
+
+
+def fetch_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Download every catalog url once (30 s timeout, no retry); one record per attempt."""
+    from hostsift.sources.fetch import fetch_feeds as _fetch
+
+    catalog = catalog_from_sources(Tables(spark, folder).feed_sources)
+    return _fetch(catalog).drop("content")
