@@ -51,20 +51,44 @@ def latest_fetches(feed_fetches: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def lines_of(feed_lines: DataFrame, fetches: DataFrame, columns=("fetch_id",)) -> DataFrame:
+def should_spread(feed_lines: DataFrame) -> bool:
+    """Whether selected lines should be spread over all cores before they are parsed.
+
+    Parsing is CPU-heavy and a scan task covers whole Parquet row groups, so a line table stored
+    as a few large files would be parsed by a few tasks.  ``hostsift.spreadLines`` is ``true``,
+    ``false`` or ``auto`` (default): spread when the table has fewer input files than the
+    default parallelism.  Tables of many files are already read in parallel and are not
+    shuffled for this.
+    """
+    spark = feed_lines.sparkSession
+    mode = spark.conf.get("hostsift.spreadLines", "auto").lower()
+    if mode in ("true", "false"):
+        return mode == "true"
+    return len(feed_lines.inputFiles()) < spark.sparkContext.defaultParallelism
+
+
+def lines_of(feed_lines: DataFrame, fetches: DataFrame, columns=("fetch_id",), spread: bool | None = None) -> DataFrame:
     """The stored lines of the given fetches, tagged with the fetches' other columns.
 
     The fetch list is small next to the line table (one row per feed, or per fetch), so it is
-    broadcast when its size is proven and the line table is never shuffled for this join.
+    broadcast when its size is proven and the line table is not shuffled for this join.  With
+    ``spread`` (default: :func:`should_spread`) the selected lines are then hash-partitioned on
+    (fetch_id, line_no) over the default parallelism so parsing keeps every core busy; hashing
+    is deterministic on retry without the local sort a round-robin repartition needs.
     """
     keep = fetches.select(*columns)
-    return feed_lines.join(broadcast_if_small(keep), "fetch_id")
+    selected = feed_lines.join(broadcast_if_small(keep), "fetch_id")
+    if spread is None:
+        spread = should_spread(feed_lines)
+    if spread:
+        selected = selected.repartition(feed_lines.sparkSession.sparkContext.defaultParallelism, "fetch_id", "line_no")
+    return selected
 
 
 def latest_snapshots(feed_fetches: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Newest successful stored snapshot per fetched feed, with its line count."""
     latest = latest_fetches(feed_fetches)
-    counts = lines_of(feed_lines.select("fetch_id"), latest).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("line_count"))
+    counts = lines_of(feed_lines.select("fetch_id"), latest, spread=False).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("line_count"))
     return latest.join(counts, "fetch_id", "left").select(
         "source_name",
         "fetch_id",
@@ -161,7 +185,7 @@ def ingest_snapshots(feed_fetches: DataFrame, feed_lines: DataFrame) -> DataFram
     """
     records = fetch_records(feed_fetches)
     ok_ids = successful(records).select("fetch_id")
-    digests = body_digests(lines_of(feed_lines, ok_ids))
+    digests = body_digests(lines_of(feed_lines, ok_ids, spread=False))
     return (
         records.join(digests, "fetch_id", "left")
         .select(

@@ -59,7 +59,7 @@ def hashed_fetches(feed_fetches: DataFrame, feed_lines: DataFrame, as_of=None) -
     ok = snapshots.fetch_records(snapshots.successful(feed_fetches, as_of)).select(
         "fetch_id", "source_name", "url", "fetched_at", "recorded_at"
     )
-    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, ok.select("fetch_id")))
+    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, ok.select("fetch_id"), spread=False))
     empty_hash = F.sha2(F.lit(""), 256)
     return ok.join(digests.select("fetch_id", "content_hash"), "fetch_id", "left").withColumn(
         "content_hash", F.coalesce("content_hash", empty_hash)

@@ -54,7 +54,7 @@ def refresh_batch(
     ok = snapshots.successful(recs).join(remaining.select("source_name"), "source_name", "left_semi").select(
         "fetch_id", "source_name", "url", "fetched_at"
     )
-    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, ok.select("fetch_id")))
+    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, ok.select("fetch_id"), spread=False))
     hashed = ok.join(digests.select("fetch_id", "content_hash"), "fetch_id", "left").withColumn(
         "content_hash", F.coalesce("content_hash", F.sha2(F.lit(""), 256))
     ).cache()

@@ -61,7 +61,7 @@ def track_batch(batch: DataFrame, batch_id: int, store: StateStore, feed_lines:
     recs = new_records(batch, seen).cache()
     marked = mark_late(recs, current).cache()
     applied = marked.filter(~F.col("late")).select("fetch_id", "source_name", "url", "fetched_at")
-    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, applied.select("fetch_id")))
+    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, applied.select("fetch_id"), spread=False))
     hashed = applied.join(digests.select("fetch_id", "content_hash"), "fetch_id", "left").withColumn(
         "content_hash", F.coalesce("content_hash", F.sha2(F.lit(""), 256))
     )
