@@ -259,3 +259,20 @@ SOURCE_OVERLAP_PAIRS_SQL = _with(_FEED_SETS + """
 SELECT p.source_a, p.source_b, CAST(p.shared AS BIGINT) AS shared,
        p.shared / (sa.n + sb.n - p.shared) AS jaccard
 FROM pairs p JOIN sizes sa ON sa.source_name = p.source_a JOIN sizes sb ON sb.source_name = p.source_b""")
+
+HOSTS_HEADER_SQL = _with("""
+, totals AS (SELECT c.source_id, count(e.domain) AS total FROM catalog c LEFT JOIN extracted e ON e.source_id = c.source_id
+             GROUP BY c.source_id),
+sizes AS (SELECT (SELECT count(*) FROM listing) AS all_count,
+                 (SELECT count(*) FROM listing WHERE k_general > 0) AS general_count),
+files AS (SELECT 'hosts' AS file, c.* FROM catalog c WHERE NOT c.nsfw
+          UNION ALL SELECT 'hosts_nsfw' AS file, c.* FROM catalog c)
+SELECT f.file, CAST(row_number() OVER (PARTITION BY f.file ORDER BY f.source_id) AS INT) AS position,
+       f.source_name, f.nsfw AS is_nsfw, CAST(t.total AS BIGINT) AS total_domains, f.url,
+       CAST(CASE WHEN f.file = 'hosts' THEN s.general_count ELSE s.all_count END AS BIGINT) AS tier_count
+FROM files f JOIN totals t ON t.source_id = f.source_id, sizes s""")
+
+INVALID_DOMAIN_REPORT_SQL = _with("""
+SELECT source_name, lower(name) AS name, CAST(count(*) AS BIGINT) AS n FROM named
+WHERE name IS NOT NULL AND name <> '' AND NOT (contains(name, '.') AND length(name) <= 253)
+GROUP BY 1, 2""")
