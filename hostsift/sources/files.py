@@ -2,8 +2,8 @@
 
 Files are read with Spark's text reader, which splits large files across tasks.  A line's
 position is recovered from the split it came from (``_metadata.file_block_start``) and its
-index within the split, so ordering never requires a single task per file; numbering lines
-densely does (a window per file), which is only done where a line number is part of the result.
+index within the split, so neither ordering nor dense line numbers require a single task per
+file.
 """
 
 from __future__ import annotations
@@ -39,9 +39,19 @@ def read_lines_with_position(spark: SparkSession, paths: list[str]) -> DataFrame
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``line_no`` (1-based within each file) to :func:`read_lines_with_position` output."""
-    w = Window.partitionBy("file").orderBy("block", "idx")
-    return lines.withColumn("line_no", F.row_number().over(w).cast("int"))
+    """Adds ``line_no`` (1-based within each file) to :func:`read_lines_with_position` output.
+
+    One task reads a whole split, emitting its lines with consecutive ids, so a line's place in
+    its split is its id minus the split's first id.  The lines of earlier splits of the same file
+    are summed over a table with one row per split, so no file is gathered into one task.
+    """
+    splits = lines.groupBy("file", "block").agg(F.min("idx").alias("idx0"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "block", "idx0", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = lines.join(broadcast_if_small(offsets), ["file", "block"])
+    return numbered.select(
+        *lines.columns, (F.col("before") + F.col("idx") - F.col("idx0") + 1).cast("int").alias("line_no")
+    )
 
 
 def read_landed_feeds(spark: SparkSession, landed: DataFrame) -> DataFrame:

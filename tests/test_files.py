@@ -65,3 +65,25 @@ def test_domain_lists_and_hosts_round_trip(spark, sf0001):
     n = files.hosts_from_domain_file(spark, plain, ["# title", "# more"], out)
     text = "".join(open(os.path.join(out, p)).read() for p in sorted(os.listdir(out)) if p.startswith("part-"))
     assert n == 2 and text == "# title\n# more\n\n0.0.0.0 z.com\n0.0.0.0 y.com\n"
+
+
+def test_line_numbers_across_many_splits(spark):
+    d = _tmp()
+    paths = []
+    for name, count in (("big.txt", 3000), ("small.txt", 3), ("empty.txt", 0)):
+        p = os.path.join(d, name)
+        with open(p, "w") as f:
+            f.write("".join(f"line-{name}-{i}\n" for i in range(1, count + 1)))
+        paths.append(p)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        raw = files.read_lines_with_position(spark, paths)
+        assert raw.select("file", "block").distinct().count() > 10
+        rows = files.number_lines(raw).select("file", "line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 3003
+    for r in rows:
+        name = os.path.basename(r.file)
+        assert r.line == f"line-{name}-{r.line_no}"
