@@ -52,3 +52,33 @@ def flag_allowlisted(domains: DataFrame, rules: DataFrame) -> DataFrame:
         (F.col("exact_hits") > 0).alias("exact_hit"),
         F.col("wildcard_hits").cast("bigint").alias("wildcard_hits"),
     )
+
+
+def wildcard_candidates(survivor_membership: DataFrame, min_subdomains: int = 2) -> DataFrame:
+    """Suffixes whose wildcard rule would remove only survivors that a single feed lists.
+
+    Each survivor is expanded into its suffixes of at least two labels (the names a ``*.x`` rule
+    could carry) and one hash aggregate per suffix counts the survivors under it and checks that
+    all of them have the same sole listing feed; the aggregate is partial, so a busy suffix sends
+    one row per map task.  A candidate needs ``min_subdomains`` survivors strictly below it.
+    Candidates nested under another candidate (which then has the same feed) are dropped, so
+    each suggestion is the widest rule of its kind.
+
+    Columns: rule_domain, source_id, subdomains, would_remove.
+    """
+    sfx = survivor_membership.select(
+        "sole_source_all", F.posexplode(dot_suffixes(F.col("domain"))).alias("depth", "rule_domain")
+    ).filter(F.col("rule_domain").contains("."))
+    per = sfx.groupBy("rule_domain").agg(
+        F.count_if(F.col("depth") > 0).alias("subdomains"),
+        F.count(F.lit(1)).alias("would_remove"),
+        F.count_if(F.col("sole_source_all").isNull()).alias("shared"),
+        F.min("sole_source_all").alias("lo"),
+        F.max("sole_source_all").alias("hi"),
+    )
+    ok = per.filter(
+        (F.col("subdomains") >= min_subdomains) & (F.col("shared") == 0) & (F.col("lo") == F.col("hi"))
+    ).select("rule_domain", F.col("lo").alias("source_id"), "subdomains", "would_remove")
+    parent = F.expr("substr(rule_domain, instr(rule_domain, '.') + 1)")
+    wider = ok.select(F.col("rule_domain").alias("wider"))
+    return ok.join(wider, parent == F.col("wider"), "left_anti")

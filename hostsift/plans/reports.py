@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hostsift.functions.domains import last_label, parent_name
 from hostsift.operators import allowlist as allow
 from hostsift.operators import extract, membership
+from hostsift.operators.joins import broadcast_if_small
 from hostsift.operators.ranking import sorted_positions
 from hostsift.plans import export, jobs
 from hostsift.plans.compile import Compilation
@@ -183,6 +184,29 @@ def top_parent_domains(spark: SparkSession, folder: str, top: int = 100) -> Data
     )
 
 
+def allowlist_candidates(spark: SparkSession, folder: str, min_subdomains: int = 2) -> DataFrame:
+    """Wildcard-rule suggestions: parents whose surviving names are all listed by one feed alone.
+
+    A parent that only one feed populates, with several subdomains, often marks a feed
+    over-blocking someone's infrastructure; each row names the rule, that feed, and how many
+    survivors the rule would remove.  Ranked by removals, then rule bytes, without a limit.
+    """
+    c = _c(spark, folder)
+    cands = allow.wildcard_candidates(c.survivors, min_subdomains)
+    named = cands.join(broadcast_if_small(c.catalog.select("source_id", "source_name")), "source_id")
+    keyed = named.select(
+        "*", F.lit(0).alias("_g"), F.struct((-F.col("would_remove")).alias("r"), F.col("rule_domain").alias("d")).alias("_k")
+    )
+    ranked = sorted_positions(keyed, "_g", "_k", "rank")
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"),
+        F.concat(F.lit("*."), "rule_domain").alias("rule"),
+        "source_name",
+        F.col("subdomains").cast("bigint").alias("subdomains"),
+        F.col("would_remove").cast("bigint").alias("would_remove"),
+    )
+
+
 def tld_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Survivors per tier and top-level label."""
     t = _c(spark, folder).tiers
