@@ -267,3 +267,64 @@ def url_mismatches(catalog: DataFrame, feed_fetches: DataFrame) -> DataFrame:
         "fetch_id", "source_name", "fetch_url", "catalog_url"
     )
 
+
+
+FRESHNESS_LIMIT_HOURS = 168
+
+
+def freshness_lapses(catalog: DataFrame, feed_fetches: DataFrame, as_of, limit_hours: int = FRESHNESS_LIMIT_HOURS) -> DataFrame:
+    """Per catalog feed: every stretch, up to ``as_of``, when its newest successful fetch was too old.
+
+    A feed is stale from ``limit_hours`` after a successful fetch until the next success (or
+    still, at ``as_of``).  A running count of successes numbers the gaps between them in each
+    feed's ordered fetch records, so failed attempts fall into their gap with one aggregate and
+    no join of fetches against fetches.  A catalog feed with no success by ``as_of`` gets one
+    ongoing row with no dates.
+
+    Columns: source_name, last_success_at, stale_from, stale_until, stale_hours,
+    failed_attempts, ongoing.
+    """
+    end = ts_lit(as_of)
+    rec = (
+        snapshots.fetch_records(feed_fetches)
+        .filter(F.col("fetched_at") <= end)
+        .join(broadcast_if_small(catalog.select("source_name")), "source_name")
+    )
+    ok = F.col("error").isNull()
+    running = Window.partitionBy("source_name").orderBy("fetched_at", "fetch_id").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = rec.select("source_name", "fetched_at", ok.alias("ok"), F.sum(ok.cast("int")).over(running).alias("gap"))
+    gaps = numbered.groupBy("source_name", "gap").agg(
+        F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("opened_at"),
+        F.count_if(~F.col("ok")).alias("failed_attempts"),
+    )
+    nxt = Window.partitionBy("source_name").orderBy("gap")
+    spans = gaps.filter(F.col("gap") > 0).select(
+        "source_name", "opened_at", "failed_attempts", F.lead("opened_at").over(nxt).alias("closed_at")
+    )
+    limit_micros = F.lit(limit_hours * MICROS_PER_HOUR)
+    stale_from = F.timestamp_micros(F.unix_micros("opened_at") + limit_micros)
+    gap_end = F.coalesce("closed_at", end)
+    lapses = spans.filter(F.unix_micros(gap_end) - F.unix_micros("opened_at") > limit_micros).select(
+        "source_name",
+        F.col("opened_at").alias("last_success_at"),
+        stale_from.alias("stale_from"),
+        F.col("closed_at").alias("stale_until"),
+        hours_between(stale_from, gap_end).alias("stale_hours"),
+        F.col("failed_attempts").cast("bigint").alias("failed_attempts"),
+        F.col("closed_at").isNull().alias("ongoing"),
+    )
+    never = (
+        catalog.select("source_name")
+        .join(gaps.filter(F.col("gap") > 0).select("source_name"), "source_name", "left_anti")
+        .join(gaps.filter(F.col("gap") == 0).select("source_name", "failed_attempts"), "source_name", "left")
+        .select(
+            "source_name",
+            F.lit(None).cast("timestamp").alias("last_success_at"),
+            F.lit(None).cast("timestamp").alias("stale_from"),
+            F.lit(None).cast("timestamp").alias("stale_until"),
+            F.lit(None).cast("double").alias("stale_hours"),
+            F.coalesce("failed_attempts", F.lit(0)).cast("bigint").alias("failed_attempts"),
+            F.lit(True).alias("ongoing"),
+        )
+    )
+    return lapses.unionByName(never)

@@ -98,6 +98,14 @@ def catalog_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return _catalog_duplicates(Tables(spark, folder).feed_sources)
 
 
+def freshness_lapses(
+    spark: SparkSession, folder: str, as_of=PURGE_AS_OF, limit_hours: int = state.FRESHNESS_LIMIT_HOURS
+) -> DataFrame:
+    """Stretches when a catalog feed served a body older than the freshness limit, and for how long."""
+    t = Tables(spark, folder)
+    return state.freshness_lapses(catalog_from_sources(t.feed_sources), t.feed_fetches, as_of, limit_hours)
+
+
 def catalog_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return state.catalog_feed_health(catalog_from_sources(t.feed_sources), t.feed_fetches, t.source_state)

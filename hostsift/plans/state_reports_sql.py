@@ -214,3 +214,29 @@ SELECT r.source_name, r.fetch_id, CAST(coalesce(p.n, 0) AS BIGINT) AS previous_d
        CAST(coalesce(c.n, 0) AS BIGINT) AS latest_domains
 FROM ranked r LEFT JOIN sizes c ON c.fetch_id = r.fetch_id LEFT JOIN sizes p ON p.fetch_id = r.previous_fetch_id
 WHERE r.age = 1 AND r.previous_fetch_id IS NOT NULL AND coalesce(p.n, 0) > 0 AND coalesce(c.n, 0) < 0.5 * coalesce(p.n, 0)"""
+
+FRESHNESS_LAPSES_SQL = f"""WITH {_CATALOG},
+rec AS (
+  SELECT DISTINCT fetch_id, source_name, fetched_at, error FROM feed_fetches
+  WHERE fetched_at <= TIMESTAMPTZ '2026-04-06 01:00:00+00' AND source_name IN (SELECT source_name FROM catalog)),
+ok AS (
+  SELECT source_name, fetch_id, fetched_at,
+    lead(fetched_at) OVER (PARTITION BY source_name ORDER BY fetched_at, fetch_id) AS nxt,
+    lead(fetch_id) OVER (PARTITION BY source_name ORDER BY fetched_at, fetch_id) AS nxt_id
+  FROM rec WHERE error IS NULL),
+lapses AS (
+  SELECT o.source_name, o.fetched_at AS last_success_at,
+    o.fetched_at + INTERVAL 168 HOUR AS stale_from, o.nxt AS stale_until,
+    (epoch_us(coalesce(o.nxt, TIMESTAMPTZ '2026-04-06 01:00:00+00')) - epoch_us(o.fetched_at + INTERVAL 168 HOUR))
+      / 3600000000.0 AS stale_hours,
+    CAST((SELECT count(*) FROM rec f WHERE f.source_name = o.source_name AND f.error IS NOT NULL
+      AND (f.fetched_at, f.fetch_id) > (o.fetched_at, o.fetch_id)
+      AND (o.nxt IS NULL OR (f.fetched_at, f.fetch_id) < (o.nxt, o.nxt_id))) AS BIGINT) AS failed_attempts,
+    o.nxt IS NULL AS ongoing
+  FROM ok o
+  WHERE epoch_us(coalesce(o.nxt, TIMESTAMPTZ '2026-04-06 01:00:00+00')) - epoch_us(o.fetched_at) > 168 * 3600000000)
+SELECT * FROM lapses
+UNION ALL
+SELECT c.source_name, NULL, NULL, NULL, NULL,
+  CAST((SELECT count(*) FROM rec f WHERE f.source_name = c.source_name AND f.error IS NOT NULL) AS BIGINT), true
+FROM catalog c WHERE c.source_name NOT IN (SELECT source_name FROM ok)"""

@@ -81,3 +81,46 @@ def test_gate_hours(spark):
     start = T0 + dt.timedelta(hours=167)
     rows = state.compile_gate(spark, log, start, start + dt.timedelta(hours=1)).orderBy("instant").collect()
     assert [(r.hours_since, r.due) for r in rows] == [(167.0, False), (168.0, True)]
+
+
+
+def _at(h: float) -> dt.datetime:
+    return NAIVE + dt.timedelta(hours=h)
+
+
+def test_freshness_lapses_boundaries(spark):
+    records = [
+        # feed a: two gaps of exactly the limit (no lapse), then one of limit + 1 holding two failures
+        (1, "a", _at(0), None),
+        (2, "a", _at(10), None),
+        (3, "a", _at(15), "timeout"),
+        (3, "a", _at(15), "timeout"),
+        (4, "a", _at(20), None),
+        (5, "a", _at(30), "timeout"),
+        (6, "a", _at(31), "HTTP 500"),
+        (7, "a", _at(31), None),
+        # feed b: failures only, one of them after the instant reported on
+        (8, "b", _at(5), "dns"),
+        (9, "b", _at(60), "dns"),
+        # feed c: stale at the instant; its next success comes later
+        (10, "c", _at(1), None),
+        (11, "c", _at(70), None),
+        # feed x is not in the catalog
+        (12, "x", _at(0), None),
+    ]
+    fetches = spark.createDataFrame(
+        [(i, n, f"https://feeds.test/{n}", t, t, e) for i, n, t, e in records],
+        "fetch_id bigint, source_name string, url string, fetched_at timestamp, recorded_at timestamp, error string",
+    )
+    catalog = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "source_name string")
+    rows = state.freshness_lapses(catalog, fetches, _at(40), limit_hours=10).collect()
+    got = sorted(
+        ((r.source_name, r.last_success_at, r.stale_from, r.stale_until, r.stale_hours, r.failed_attempts, r.ongoing) for r in rows),
+        key=lambda r: r[0],
+    )
+    assert got == [
+        ("a", _at(20), _at(30), _at(31), 1.0, 2, False),
+        ("b", None, None, None, None, 1, True),
+        ("c", _at(1), _at(11), None, 29.0, 0, True),
+        ("d", None, None, None, None, 0, True),
+    ]

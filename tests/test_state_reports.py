@@ -23,6 +23,7 @@ CASES = [
     ("fetch_failure_report", q.fetch_failure_report, s.FETCH_FAILURE_REPORT_SQL),
     ("catalog_duplicates", q.catalog_duplicates, s.CATALOG_DUPLICATES_SQL),
     ("catalog_feed_health", q.catalog_feed_health, s.CATALOG_FEED_HEALTH_SQL),
+    ("freshness_lapses", q.freshness_lapses, s.FRESHNESS_LAPSES_SQL),
     ("uncatalogued_fetches", q.uncatalogued_fetches, s.UNCATALOGUED_FETCHES_SQL),
     ("url_mismatches", q.url_mismatches, s.URL_MISMATCHES_SQL),
     ("snapshot_diffs", q.snapshot_diffs, s.SNAPSHOT_DIFFS_SQL),
