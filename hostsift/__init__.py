@@ -8,4 +8,12 @@ streaming variants of the state keeping.  Every operator is a DataFrame-to-DataF
 function, so Catalyst plans and distributes the work.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run on executors (Pandas UDF bodies) are shipped by value with
+# each job, so executors need only pyspark, pandas and numpy, not an installed copy of hostsift.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
