@@ -67,17 +67,29 @@ def should_spread(feed_lines: DataFrame) -> bool:
     return len(feed_lines.inputFiles()) < spark.sparkContext.defaultParallelism
 
 
+# Largest fetch-id list pushed into the line-table scan as a literal filter.
+SCAN_FILTER_MAX_IDS = 10_000
+
+
 def lines_of(feed_lines: DataFrame, fetches: DataFrame, columns=("fetch_id",), spread: bool | None = None) -> DataFrame:
     """The stored lines of the given fetches, tagged with the fetches' other columns.
 
-    The fetch list is small next to the line table (one row per feed, or per fetch), so it is
-    broadcast when its size is proven and the line table is not shuffled for this join.  With
-    ``spread`` (default: :func:`should_spread`) the selected lines are then hash-partitioned on
-    (fetch_id, line_no) over the default parallelism so parsing keeps every core busy; hashing
-    is deterministic on retry without the local sort a round-robin repartition needs.
+    The fetch list is small next to the line table (one row per feed, or per fetch).  When it
+    holds at most ``SCAN_FILTER_MAX_IDS`` ids they are also pushed into the scan as an ``IN``
+    filter, so Parquet row groups of other fetches are skipped by their statistics (a line table
+    appended fetch by fetch is clustered on ``fetch_id``); the list is then broadcast for the
+    join, and the line table is never shuffled for it.  Above the bound the join is a
+    size-checked broadcast or a shuffle join.  With ``spread`` (default: :func:`should_spread`)
+    the selected lines are then hash-partitioned on (fetch_id, line_no) over the default
+    parallelism so parsing keeps every core busy; hashing is deterministic on retry without the
+    local sort a round-robin repartition needs.
     """
     keep = fetches.select(*columns)
-    selected = feed_lines.join(broadcast_if_small(keep), "fetch_id")
+    ids = [r.fetch_id for r in keep.select("fetch_id").distinct().limit(SCAN_FILTER_MAX_IDS + 1).collect()]
+    if len(ids) <= SCAN_FILTER_MAX_IDS:
+        selected = feed_lines.filter(F.col("fetch_id").isin(ids)).join(F.broadcast(keep), "fetch_id")
+    else:
+        selected = feed_lines.join(broadcast_if_small(keep), "fetch_id")
     if spread is None:
         spread = should_spread(feed_lines)
     if spread:
