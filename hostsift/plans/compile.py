@@ -71,6 +71,11 @@ class Compilation:
         """One row per extracting line: source_name, source_id, is_general, fetch_id, line_no, domain, format."""
         return extract.extract_domains(self.body_lines)
 
+    @cached_property
+    def observed(self) -> DataFrame:
+        """(domain, source_id, is_general) per extracting line: what membership and totals read."""
+        return self.extracted.select("domain", "source_id", "is_general")
+
     @cached_property
     def observations(self) -> DataFrame:
         """(domain, source_id, is_general, n): the annotated bag of observations."""
@@ -78,7 +83,7 @@ class Compilation:
 
     @cached_property
     def membership(self) -> DataFrame:
-        return membership.domain_membership(self.extracted.select("domain", "source_id", "is_general"))
+        return membership.domain_membership(self.observed)
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -103,7 +108,7 @@ class Compilation:
 
     @cached_property
     def totals(self) -> DataFrame:
-        return membership.source_totals(self.extracted.select("source_id"), self.catalog)
+        return membership.source_totals(self.observed.select("source_id"), self.catalog)
 
     @cached_property
     def contributions(self) -> DataFrame:
@@ -114,7 +119,17 @@ class Compilation:
         return membership.source_report(self.catalog, self.totals, self.contributions)
 
     def persist_shared(self) -> "Compilation":
-        """Keep the relations several outputs read (survivor membership, totals) in memory/disk."""
+        """Persist what several outputs read, so the bodies are parsed once per compile.
+
+        The narrow extracted rows feed both membership and per-feed totals; the flagged
+        membership and the totals feed the tiers, report, summary and header.
+        """
+        self.observed.persist()
         self.__dict__["flagged"] = self.flagged.persist()
         self.__dict__["totals"] = self.totals.persist()
         return self
+
+    def release_shared(self) -> None:
+        """Drop what :meth:`persist_shared` kept, once every output is written."""
+        for name in ("totals", "flagged", "observed"):
+            self.__dict__[name].unpersist()

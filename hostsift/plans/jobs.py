@@ -47,17 +47,22 @@ def run_compile(c: Compilation, folder: str, generated_at: str | None = None) ->
     * ``source_report`` and ``summary``: Parquet tables.
     """
     c.persist_shared()
-    paths = {k: os.path.join(folder, k) for k in ("tiers", "hosts", "source_report", "summary", "header")}
-    summary = c.summary.cache()
-    summary.write.parquet(paths["summary"])
-    c.report.write.parquet(paths["source_report"])
-    ranked = positioned_tiers(c)
-    ranked.write.partitionBy("tier").parquet(paths["tiers"])
-    spark = c.catalog.sparkSession
-    written = spark.read.parquet(paths["tiers"])
-    header = export.hosts_header(c.catalog, c.totals, summary).cache()
-    header.write.parquet(paths["header"])
-    lines = export.hosts_lines(header, written, generated_at or generated_stamp(c))
-    hosts = export.write_hosts_files(lines, paths["hosts"])
-    paths.update({f"hosts/{k}": v for k, v in hosts.items()})
+    try:
+        paths = {k: os.path.join(folder, k) for k in ("tiers", "hosts", "source_report", "summary", "header")}
+        summary = c.summary.cache()
+        summary.write.parquet(paths["summary"])
+        c.report.write.parquet(paths["source_report"])
+        ranked = positioned_tiers(c)
+        ranked.write.partitionBy("tier").parquet(paths["tiers"])
+        spark = c.catalog.sparkSession
+        written = spark.read.parquet(paths["tiers"])
+        header = export.hosts_header(c.catalog, c.totals, summary).cache()
+        header.write.parquet(paths["header"])
+        lines = export.hosts_lines(header, written, generated_at or generated_stamp(c))
+        hosts = export.write_hosts_files(lines, paths["hosts"])
+        paths.update({f"hosts/{k}": v for k, v in hosts.items()})
+        header.unpersist()
+        summary.unpersist()
+    finally:
+        c.release_shared()
     return paths
