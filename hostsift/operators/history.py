@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostsift.functions.time import hours_between
 from hostsift.operators import extract, snapshots
 from hostsift.operators.joins import broadcast_if_small
 
@@ -70,3 +71,43 @@ def domain_history(fetches: DataFrame, sets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("snapshots"),
         F.bool_or("is_latest").alias("in_latest"),
     )
+
+
+def first_listings(fetches: DataFrame, sets: DataFrame) -> DataFrame:
+    """(source_name, domain, first_seen): when each feed's stored snapshots first held each domain."""
+    rows = sets.join(broadcast_if_small(fetches.select("fetch_id", "source_name", "fetched_at")), "fetch_id")
+    return rows.groupBy("source_name", "domain").agg(F.min("fetched_at").alias("first_seen"))
+
+
+def lead_times(listings: DataFrame) -> DataFrame:
+    """Per feed: how often it listed a shared domain before every other feed, and by how long.
+
+    ``listings`` has (source_name, domain, first_seen).  A domain is *shared* when two or more
+    feeds ever listed it.  A feed listed it *first* when its first sighting is strictly earlier
+    than every other feed's, and *tied first* when another feed shares that earliest time; its
+    lead is the hours until the next feed listed it.  Both windows are partitioned by domain, so
+    one exchange serves them, and a domain's window holds at most one row per feed.
+
+    Columns: source_name, shared_domains, first_listed, tied_first, avg_lead_hours.
+    """
+    wd = Window.partitionBy("domain")
+    earliest = listings.select(
+        "source_name",
+        "domain",
+        "first_seen",
+        F.min("first_seen").over(wd).alias("t1"),
+        F.count(F.lit(1)).over(wd).alias("feeds"),
+    )
+    at_first = F.col("first_seen") == F.col("t1")
+    ranked = earliest.select(
+        "*",
+        F.sum(at_first.cast("int")).over(wd).alias("n_first"),
+        F.min(F.when(F.col("first_seen") > F.col("t1"), F.col("first_seen"))).over(wd).alias("t2"),
+    )
+    sole_first = at_first & (F.col("n_first") == 1)
+    return ranked.filter(F.col("feeds") >= 2).groupBy("source_name").agg(
+        F.count(F.lit(1)).alias("shared_domains"),
+        F.count_if(sole_first).alias("first_listed"),
+        F.count_if(at_first & (F.col("n_first") > 1)).alias("tied_first"),
+        F.avg(F.when(sole_first, hours_between(F.col("t1"), F.col("t2")))).alias("avg_lead_hours"),
+    )

@@ -133,6 +133,23 @@ def domain_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.domain_history(fetches, history.fetch_sets(t.feed_lines, fetches))
 
 
+def feed_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog feed: shared domains it listed before every other feed, and its average lead.
+
+    Sightings come from every stored snapshot of the catalog feeds (allowlist not applied), so
+    the report ranks feeds by how early they catch what others catch later.
+    """
+    t = Tables(spark, folder)
+    names = catalog_from_sources(t.feed_sources).select("source_name")
+    fetches = history.successful_fetches(t.feed_fetches).join(F.broadcast(names), "source_name", "left_semi")
+    leads = history.lead_times(history.first_listings(fetches, history.fetch_sets(t.feed_lines, fetches)))
+    return names.join(leads, "source_name", "left").select(
+        "source_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("shared_domains", "first_listed", "tied_first")],
+        F.col("avg_lead_hours").cast("double").alias("avg_lead_hours"),
+    )
+
+
 def feed_shrink_alerts(spark: SparkSession, folder: str, ratio: float = 0.5) -> DataFrame:
     """Catalog feeds whose latest body lost at least half of the previous body's domains."""
     t = Tables(spark, folder)

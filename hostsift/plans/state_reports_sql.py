@@ -240,3 +240,21 @@ UNION ALL
 SELECT c.source_name, NULL, NULL, NULL, NULL,
   CAST((SELECT count(*) FROM rec f WHERE f.source_name = c.source_name AND f.error IS NOT NULL) AS BIGINT), true
 FROM catalog c WHERE c.source_name NOT IN (SELECT source_name FROM ok)"""
+
+FEED_LEAD_TIME_SQL = f"""WITH {_CATALOG}, {_sets_ctes()},
+listings AS (
+  SELECT q.source_name, s.domain, min(q.fetched_at) AS first_seen
+  FROM sets s JOIN ok q ON q.fetch_id = s.fetch_id
+  WHERE q.source_name IN (SELECT source_name FROM catalog) GROUP BY q.source_name, s.domain),
+d AS (SELECT domain, min(first_seen) AS t1, count(*) AS feeds FROM listings GROUP BY domain),
+nf AS (SELECT l.domain, count(*) AS n_first FROM listings l JOIN d USING (domain) WHERE l.first_seen = d.t1 GROUP BY l.domain),
+nx AS (SELECT l.domain, min(l.first_seen) AS t2 FROM listings l JOIN d USING (domain) WHERE l.first_seen > d.t1 GROUP BY l.domain),
+marked AS (
+  SELECT l.source_name, l.first_seen = d.t1 AND nf.n_first = 1 AS sole_first, l.first_seen = d.t1 AND nf.n_first > 1 AS tied,
+         (epoch_us(nx.t2) - epoch_us(d.t1)) / 3600000000.0 AS lead
+  FROM listings l JOIN d USING (domain) JOIN nf USING (domain) LEFT JOIN nx USING (domain) WHERE d.feeds >= 2)
+SELECT c.source_name, CAST(count(m.source_name) AS BIGINT) AS shared_domains,
+  CAST(count(*) FILTER (WHERE m.sole_first) AS BIGINT) AS first_listed,
+  CAST(count(*) FILTER (WHERE m.tied) AS BIGINT) AS tied_first,
+  avg(m.lead) FILTER (WHERE m.sole_first) AS avg_lead_hours
+FROM catalog c LEFT JOIN marked m ON m.source_name = c.source_name GROUP BY c.source_name"""

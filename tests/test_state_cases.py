@@ -124,3 +124,23 @@ def test_freshness_lapses_boundaries(spark):
         ("c", _at(1), _at(11), None, 29.0, 0, True),
         ("d", None, None, None, None, 0, True),
     ]
+
+
+def test_lead_times_ties_and_solo_domains(spark):
+    from hostsift.operators import history
+
+    rows = [
+        ("a", "one.com", _at(0)),  # a leads b by 6 hours
+        ("b", "one.com", _at(6)),
+        ("a", "two.com", _at(10)),  # a and b tie; c comes later
+        ("b", "two.com", _at(10)),
+        ("c", "two.com", _at(12)),
+        ("c", "solo.com", _at(0)),  # listed by one feed only: not shared
+        ("b", "three.com", _at(1)),  # b leads a by 3 hours and c by 5
+        ("c", "three.com", _at(6)),
+        ("a", "three.com", _at(4)),
+    ]
+    listings = spark.createDataFrame(rows, "source_name string, domain string, first_seen timestamp")
+    got = {r.source_name: (r.shared_domains, r.first_listed, r.tied_first, r.avg_lead_hours)
+           for r in history.lead_times(listings).collect()}
+    assert got == {"a": (3, 1, 1, 6.0), "b": (3, 1, 1, 3.0), "c": (2, 0, 0, None)}

@@ -29,6 +29,7 @@ CASES = [
     ("snapshot_diffs", q.snapshot_diffs, s.SNAPSHOT_DIFFS_SQL),
     ("domain_history", q.domain_history, s.DOMAIN_HISTORY_SQL),
     ("feed_shrink_alerts", q.feed_shrink_alerts, s.FEED_SHRINK_ALERTS_SQL),
+    ("feed_lead_time", q.feed_lead_time, s.FEED_LEAD_TIME_SQL),
 ]
 
 
