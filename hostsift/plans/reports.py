@@ -149,6 +149,29 @@ def listing_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return long.groupBy("t.tier", F.col("t.k").cast("bigint").alias("k")).agg(F.count(F.lit(1)).alias("domains"))
 
 
+def feed_redundancy(spark: SparkSession, folder: str, min_others: int = 2) -> DataFrame:
+    """Per catalog feed: its survivors, those only it lists, and those ``min_others``+ other feeds list.
+
+    A feed whose survivors are nearly all listed by several other feeds adds little to the
+    compile; ``redundant_share`` puts a number on that.  Per-domain feed counts join back to the
+    per-feed observations on ``domain``, where a domain has at most one row per feed.
+    """
+    c = _c(spark, folder)
+    counts = _listing_counts(c).select("domain", "k_all")
+    per = c.observations.select("domain", "source_id").join(counts, "domain")
+    agg = per.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("survivors"),
+        F.count_if(F.col("k_all") == 1).alias("unique_domains"),
+        F.count_if(F.col("k_all") >= min_others + 1).alias("redundant"),
+    )
+    filled = c.catalog.select("source_id", "source_name").join(agg, "source_id", "left").select(
+        "source_name", *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("survivors", "unique_domains", "redundant")]
+    )
+    return filled.withColumn(
+        "redundant_share", F.when(F.col("survivors") > 0, F.col("redundant") / F.col("survivors")).cast("double")
+    )
+
+
 def nsfw_only_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Survivors no general feed lists, with the number of NSFW feeds listing them."""
     counts = _listing_counts(_c(spark, folder))

@@ -173,6 +173,15 @@ SELECT tier, k, CAST(count(*) AS BIGINT) AS domains FROM (
   SELECT 'all' AS tier, CAST(k_all AS BIGINT) AS k FROM listing
   UNION ALL SELECT 'general', CAST(k_general AS BIGINT) FROM listing WHERE k_general > 0) GROUP BY ALL""")
 
+FEED_REDUNDANCY_SQL = _with("""
+SELECT c.source_name, CAST(count(DISTINCT e.domain) AS BIGINT) AS survivors,
+  CAST(count(DISTINCT e.domain) FILTER (WHERE l.k_all = 1) AS BIGINT) AS unique_domains,
+  CAST(count(DISTINCT e.domain) FILTER (WHERE l.k_all >= 3) AS BIGINT) AS redundant,
+  CASE WHEN count(DISTINCT e.domain) > 0
+       THEN count(DISTINCT e.domain) FILTER (WHERE l.k_all >= 3) / count(DISTINCT e.domain) END AS redundant_share
+FROM catalog c LEFT JOIN (extracted e JOIN listing l ON e.domain = l.domain) ON e.source_id = c.source_id
+GROUP BY c.source_name""")
+
 NSFW_ONLY_DOMAINS_SQL = _with("SELECT domain, CAST(k_all AS BIGINT) AS feeds FROM listing WHERE k_general = 0")
 
 DOMAIN_PROVENANCE_SQL = _with("""
