@@ -108,3 +108,25 @@ def test_record_streams(spark):
     assert dedup == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1, 7: 1}
     late = [r.fetch_id for r in records.out_of_order(out["order"]).collect()]
     assert late == [4]
+
+
+def _keyed(spark, slices_runs):
+    from hostsift.streaming import keyed
+
+    root = tempfile.mkdtemp(prefix="hostsift-keyed-", dir="/tmp")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "updates")
+    start = _start_state(spark)
+    for slices in slices_runs:  # each run is a restart of the same query
+        for s in slices:
+            hashed = [(*r, None if r[6] else _digest(r[0])) for r in s]
+            spark.createDataFrame(hashed, keyed.HASHED_FETCH_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(keyed.HASHED_FETCH_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        keyed.run_tracking(stream, start, out, os.path.join(root, "ckpt"))
+    current = keyed.current_state(spark.read.parquet(out), start)
+    return {r.source_name: tuple(r) for r in current.collect()}
+
+
+def test_keyed_state_tracking_equals_batch_tracking(spark):
+    want = {k: tuple(v[c] for c in track.TRACK_COLUMNS) for k, v in _track(spark, [SLICES]).items()}
+    assert _keyed(spark, [SLICES]) == want
+    assert _keyed(spark, [SLICES[:1], SLICES[1:]]) == want
