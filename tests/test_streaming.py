@@ -130,3 +130,26 @@ def test_keyed_state_tracking_equals_batch_tracking(spark):
     want = {k: tuple(v[c] for c in track.TRACK_COLUMNS) for k, v in _track(spark, [SLICES]).items()}
     assert _keyed(spark, [SLICES]) == want
     assert _keyed(spark, [SLICES[:1], SLICES[1:]]) == want
+
+
+def test_keyed_state_keeps_unknown_stored_dates(spark):
+    from hostsift.streaming import keyed
+
+    root = tempfile.mkdtemp(prefix="hostsift-keyed-", dir="/tmp")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "updates")
+    stored = spark.createDataFrame(
+        [("alpha", "https://feeds.test/alpha", _digest(1), "2026-01-05T00:00:00+00:00", "not a date", 4, 2, {}),
+         ("gamma", "https://feeds.test/gamma", "0" * 64, "", "", 1, 1, {})],
+        "source_name string, url string, content_hash string, last_fetch_date string, last_changed_date string, "
+        "fetch_count bigint, change_count bigint, metadata map<string,string>",
+    )
+    start = state.parse_state(stored)
+    rows = [(*_rec(1, "alpha", 3, 4), _digest(1)), (*_rec(9, "gamma", 5, 6, error="timeout"), None)]
+    spark.createDataFrame(rows, keyed.HASHED_FETCH_SCHEMA).write.parquet(landing)
+    stream = spark.readStream.schema(keyed.HASHED_FETCH_SCHEMA).parquet(landing)
+    keyed.run_tracking(stream, start, out, os.path.join(root, "ckpt"))
+    got = {r.source_name: r for r in keyed.current_state(spark.read.parquet(out), start).collect()}
+    a, g = got["alpha"], got["gamma"]
+    assert (a.fetch_count, a.change_count, a.last_changed_at) == (5, 2, None)
+    assert a.last_fetch_at == (T0 + dt.timedelta(hours=3)).replace(tzinfo=None)
+    assert (g.fetch_count, g.last_fetch_at, g.late_ignored) == (1, None, 0)
