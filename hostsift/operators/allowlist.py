@@ -82,3 +82,22 @@ def wildcard_candidates(survivor_membership: DataFrame, min_subdomains: int = 2)
     parent = F.expr("substr(rule_domain, instr(rule_domain, '.') + 1)")
     wider = ok.select(F.col("rule_domain").alias("wider"))
     return ok.join(wider, parent == F.col("wider"), "left_anti")
+
+
+def rule_change_impact(membership: DataFrame, current_rules: DataFrame, proposed_rules: DataFrame) -> DataFrame:
+    """Per tier: the domains a proposed allowlist would newly remove, or restore, against the current one.
+
+    Both rule sets are matched against the same distinct domains, one after the other; the
+    second fold groups by the first's output, which is already partitioned by domain, so the
+    comparison adds no shuffle.  Columns: tier, domain, change ('removed' or 'restored').
+    """
+    now = flag_allowlisted(membership.select("domain", "in_general"), current_rules).select(
+        "domain", "in_general", F.col("allowlisted").alias("allowlisted_now")
+    )
+    then = flag_allowlisted(now, proposed_rules).filter(F.col("allowlisted") != F.col("allowlisted_now"))
+    tiers = F.when(F.col("in_general"), F.array(F.lit("all"), F.lit("general"))).otherwise(F.array(F.lit("all")))
+    return then.select(
+        F.explode(tiers).alias("tier"),
+        "domain",
+        F.when(F.col("allowlisted"), F.lit("removed")).otherwise(F.lit("restored")).alias("change"),
+    )

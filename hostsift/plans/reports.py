@@ -17,6 +17,7 @@ from hostsift.operators.joins import broadcast_if_small
 from hostsift.operators.ranking import sorted_positions
 from hostsift.plans import export, jobs
 from hostsift.plans.compile import Compilation
+from hostsift.sources.allowlist import parse_allowlist
 
 
 def _c(spark: SparkSession, folder: str, **kw) -> Compilation:
@@ -230,6 +231,17 @@ def allowlist_candidates(spark: SparkSession, folder: str, min_subdomains: int =
     )
 
 
+def allowlist_change_impact(spark: SparkSession, folder: str, proposed_lines: DataFrame) -> DataFrame:
+    """What an allowlist edit would do to the published tiers, before it is applied.
+
+    ``proposed_lines`` is the edited allowlist file as a one-column (``line``) table, parsed
+    like the stored one.  Rows: tier, domain, change ('removed' or 'restored').
+    """
+    c = _c(spark, folder)
+    proposed = parse_allowlist(proposed_lines)
+    return allow.rule_change_impact(c.membership, c.rules, proposed)
+
+
 def tld_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Survivors per tier and top-level label."""
     t = _c(spark, folder).tiers

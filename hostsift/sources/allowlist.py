@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 from hostsift.functions.text import strip_ws
 
 
-def parse_allowlist(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Distinct rules (rule_domain, is_wildcard) from a table of raw allowlist lines."""
-    s = strip_ws(F.col(line_col))
-    rules = (
-        lines.select(F.lower(s).alias("s"))
-        .filter((F.col("s") != "") & ~F.col("s").startswith("#"))
+def rule_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row per rule line: the line's other columns plus rule_domain and is_wildcard."""
+    s = F.lower(strip_ws(F.col(line_col)))
+    others = [c for c in lines.columns if c != line_col]
+    return (
+        lines.select(*others, s.alias("_s"))
+        .filter((F.col("_s") != "") & ~F.col("_s").startswith("#"))
         .select(
-            F.when(F.col("s").startswith("*."), F.expr("substr(s, 3)")).otherwise(F.col("s")).alias("rule_domain"),
-            F.col("s").startswith("*.").alias("is_wildcard"),
+            *others,
+            F.when(F.col("_s").startswith("*."), F.expr("substr(_s, 3)")).otherwise(F.col("_s")).alias("rule_domain"),
+            F.col("_s").startswith("*.").alias("is_wildcard"),
         )
     )
-    return rules.distinct()
+
+
+def parse_allowlist(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Distinct rules (rule_domain, is_wildcard) from a table of raw allowlist lines."""
+    return rule_lines(lines.select(line_col), line_col).distinct()
 
 
 def read_allowlist(spark: SparkSession, path: str) -> DataFrame:
