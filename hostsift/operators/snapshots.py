@@ -54,17 +54,17 @@ def latest_fetches(feed_fetches: DataFrame, as_of=None) -> DataFrame:
 def should_spread(feed_lines: DataFrame) -> bool:
     """Whether selected lines should be spread over all cores before they are parsed.
 
-    Parsing is CPU-heavy and a scan task covers whole Parquet row groups, so a line table stored
-    as a few large files would be parsed by a few tasks.  ``hostsift.spreadLines`` is ``true``,
-    ``false`` or ``auto`` (default): spread when the table has fewer input files than the
-    default parallelism.  Tables of many files are already read in parallel and are not
-    shuffled for this.
+    Parsing is CPU-heavy and a scan task covers whole Parquet row groups, so a line table read
+    by few scan tasks would be parsed by few tasks.  ``hostsift.spreadLines`` is ``true``,
+    ``false`` or ``auto`` (default): spread when the scan has fewer partitions than the default
+    parallelism.  Tables read by many tasks (many files, or large files split by row group) are
+    not shuffled for this.
     """
     spark = feed_lines.sparkSession
     mode = spark.conf.get("hostsift.spreadLines", "auto").lower()
     if mode in ("true", "false"):
         return mode == "true"
-    return len(feed_lines.inputFiles()) < spark.sparkContext.defaultParallelism
+    return feed_lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
 
 
 # Largest fetch-id list pushed into the line-table scan as a literal filter.
