@@ -9,7 +9,10 @@ the last applied (fetched_at, fetch_id) is late and only counted, others advance
 and count, and a different hash also the change time and count.  Failures change nothing.
 
 The query appends one row per feed and micro-batch in which its state moved; the current state
-is the newest row per feed over the stored state (:func:`current_state`).
+is the newest row per feed over the stored state (:func:`current_state`).  The deduplication
+runs without a watermark, since a redelivery may come at any time: its state keeps every fetch
+id seen, one small row per fetch attempt (a few per feed and day), and the per-feed state is one
+row per feed.
 """
 
 from __future__ import annotations
