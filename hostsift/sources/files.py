@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostsift.operators.joins import broadcast_if_small
+from hostsift.session import checkpoint_dir
 from hostsift.sources import observations
 
 
@@ -43,11 +44,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     One task reads a whole split, emitting its lines with consecutive ids, so a line's place in
     its split is its id minus the split's first id.  The lines of earlier splits of the same file
-    are summed over a table with one row per split, so no file is gathered into one task.
+    are summed over a table with one row per split, so no file is gathered into one task.  That
+    table is written once to the shared checkpoint folder, so sizing it for the join does not
+    read the files again.
     """
+    checkpoint_dir(lines.sparkSession)
     splits = lines.groupBy("file", "block").agg(F.min("idx").alias("idx0"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file", "block", "idx0", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    offsets = splits.select(
+        "file", "block", "idx0", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    ).checkpoint(eager=True)
     numbered = lines.join(broadcast_if_small(offsets), ["file", "block"])
     return numbered.select(
         *lines.columns, (F.col("before") + F.col("idx") - F.col("idx0") + 1).cast("int").alias("line_no")
