@@ -11,9 +11,9 @@ serve 64 tables of four hashes each, where separate tables would need 256.  At s
 pair shares no table with probability 6e-4, at 0.85 7e-5, at 0.9 3e-6.
 
 Within a table entry one member is compared with all others and then leaves the entry, so copies
-collapse into one group after one comparison each instead of meeting in pairs.  Entries that still
-span two groups go on with up to 16 members at a time, then 256 and so on, always against members
-of other groups only, until none is left.  Every comparison that could add a link between two
+collapse into one group after one comparison each instead of meeting in pairs.  After a few such
+rounds, entries that still span two groups go on with 4 members at a time, then 16 and so on,
+always against members of other groups only, until none is left.  Every comparison that could add a link between two
 groups is made, none is sampled or capped.
 
 Equal texts are one text here and compared once.  Rows with a null id take part; a group's id is
@@ -23,6 +23,7 @@ its smallest non-null id.  Repeated rows get equal results.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsift.llm.text import ensure_checkpoint_dir, mix, read_table, utf8_texts, word_hashes
+from hostsift.operators.joins import broadcast_if_small
 
 WIDTH = 5
 BANDS = 8
 ROWS = 2
+SINGLE_ROUNDS = 4
 _CHUNK = 1 << 15
 
 
@@ -128,6 +131,7 @@ def _texts_of(docs: DataFrame, texts: DataFrame, pairs: DataFrame, side: str, na
     """The text of each node on one side of ``pairs``, read from the row with the node's smallest id."""
     needed = texts.join(pairs.select(F.col(side).alias("node")).distinct(), "node", "left_semi")
     needed = needed.select(F.col("doc_id").alias("id"), F.col("node").alias("n"))
+    needed = broadcast_if_small(needed)  # then only the needed texts are shuffled
     own = docs.select("doc_id", text_key().alias(side), F.coalesce("text", F.lit("")).alias(name))
     return own.join(needed, own.doc_id.eqNullSafe(F.col("id")) & (F.col(side) == F.col("n")), "left_semi").drop("doc_id")
 
@@ -152,8 +156,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = entries.join(shared, "entry").withColumn("label", F.col("node")).checkpoint()
 
     links = labels = tested = None
-    at_once = 1
-    while True:
+    for turn in count():
+        at_once = 4 ** max(0, turn - SINGLE_ROUNDS + 1)
         spans = members.groupBy("entry").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo != hi").select("entry")
         members = members.join(spans, "entry").checkpoint()
         if members.isEmpty():
@@ -174,7 +178,6 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             links = found if links is None else links.union(found)
             labels = components(links)
             members = members.drop("label").join(labels, "node", "left").select("entry", "node", F.coalesce("label", "node").alias("label"))
-        at_once *= 16
 
     out = marked.select("doc_id", "node", "n_shingles")
     group = F.col("node")
