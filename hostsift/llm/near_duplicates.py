@@ -10,11 +10,11 @@ hashes, and uses every pair of one half key from each as the key of one table: 3
 serve 64 tables of four hashes each, where separate tables would need 256.  At similarity 0.8 a
 pair shares no table with probability 6e-4, at 0.85 7e-5, at 0.9 3e-6.
 
-Within a table entry one member is compared with all others and then leaves the entry, so copies
-collapse into one group after one comparison each instead of meeting in pairs.  After a few such
-rounds, entries that still span two groups go on with 4 members at a time, then 16 and so on,
-always against members of other groups only, until none is left.  Every comparison that could add a link between two
-groups is made, none is sampled or capped.
+Within a table entry a few members are compared with all others and then leave the entry, so
+copies collapse into one group after a few comparisons each instead of meeting in pairs.  Entries
+that still span two groups go on with more members at a time, always against members of other
+groups only, until none is left.  Every comparison that could add a link between two groups is
+made, none is sampled or capped.
 
 Equal texts are one text here and compared once.  Rows with a null id take part; a group's id is
 its smallest non-null id.  Repeated rows get equal results.
@@ -36,7 +36,7 @@ from hostsift.operators.joins import broadcast_if_small
 WIDTH = 5
 BANDS = 8
 ROWS = 2
-SINGLE_ROUNDS = 4
+CENTRES = (4, 4, 16, 64)  # members of an entry that each round compares with the others; the last repeats
 _CHUNK = 1 << 15
 
 
@@ -127,13 +127,13 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _texts_of(docs: DataFrame, texts: DataFrame, pairs: DataFrame, side: str, name: str) -> DataFrame:
-    """The text of each node on one side of ``pairs``, read from the row with the node's smallest id."""
-    needed = texts.join(pairs.select(F.col(side).alias("node")).distinct(), "node", "left_semi")
-    needed = needed.select(F.col("doc_id").alias("id"), F.col("node").alias("n"))
+def _texts_of(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The text of each node in ``pairs``, read from the row with the node's smallest id."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = texts.join(nodes, "node", "left_semi").select(F.col("doc_id").alias("id"), F.col("node").alias("n"))
     needed = broadcast_if_small(needed)  # then only the needed texts are shuffled
-    own = docs.select("doc_id", text_key().alias(side), F.coalesce("text", F.lit("")).alias(name))
-    return own.join(needed, own.doc_id.eqNullSafe(F.col("id")) & (F.col(side) == F.col("n")), "left_semi").drop("doc_id")
+    own = docs.select("doc_id", text_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
+    return own.join(needed, own.doc_id.eqNullSafe(F.col("id")) & (own.node == F.col("n")), "left_semi").drop("doc_id")
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -157,23 +157,23 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     links = labels = tested = None
     for turn in count():
-        at_once = 4 ** max(0, turn - SINGLE_ROUNDS + 1)
-        spans = members.groupBy("entry").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo != hi").select("entry")
-        members = members.join(spans, "entry").checkpoint()
+        # The same priorities in all entries, so that a group meets the same few centres everywhere.
+        ranks = [F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(CENTRES[min(turn, len(CENTRES) - 1)])]
+        least = [F.min(F.struct(r.alias("r"), "node", "label")) for r in ranks]
+        groups = members.groupBy("entry").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.array(*least).alias("centres"))
+        members = members.join(groups.filter("lo != hi").select("entry", "centres"), "entry").checkpoint()
         if members.isEmpty():
             break
-        seat = F.pmod(F.xxhash64("node", F.lit(at_once)), F.lit(at_once))
-        centres = members.groupBy("entry", seat.alias("seat")).agg(F.min(F.struct("node", "label")).alias("m"))
-        centres = centres.select("entry", F.col("m.node").alias("b"), F.col("m.label").alias("l"))
-        pairs = members.join(centres, "entry").filter("label != l").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
+        met = members.select("node", "label", F.explode("centres").alias("c")).filter("label != c.label")
+        pairs = met.select(F.greatest("node", "c.node").alias("a"), F.least("node", "c.node").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
         tested = pairs if tested is None else tested.union(pairs)
-        with_a = pairs.join(_texts_of(docs, texts, pairs, "a", "text"), "a")
-        with_both = with_a.join(_texts_of(docs, texts, pairs, "b", "centre_text"), "b")
-        found = with_both.select("a", "b", "text", "centre_text").mapInArrow(_similar(percent), "a long, b long").distinct().checkpoint()
-        members = members.join(centres.select("entry", F.col("b").alias("node")), ["entry", "node"], "left_anti")
+        own = _texts_of(docs, texts, pairs)
+        both = pairs.join(own.withColumnRenamed("node", "a"), "a").join(own.select(F.col("node").alias("b"), F.col("text").alias("centre_text")), "b")
+        found = both.select("a", "b", "text", "centre_text").mapInArrow(_similar(percent), "a long, b long").distinct().checkpoint()
+        members = members.filter(~F.array_contains("centres.node", F.col("node"))).select("entry", "node", "label")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = components(links)
