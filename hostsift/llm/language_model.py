@@ -206,7 +206,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     base_total = float(whole.n + whole.types + 1)
     rare_total = float(whole.n - words.counts.sum() + whole.types - len(words.words) + 1)
-    keyed = docs.select("doc_id", F.xxhash64(F.lit("text"), "text").alias("node"), "text")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.lit("text"), "text").alias("node"), "text")
     scored = keyed.mapInArrow(
         _scores(share(spark, (words, logs, base_total))),
         "doc_id long, node long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word:long,n:int>>",

@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hostsift.llm.text import read_table
 
@@ -124,7 +125,7 @@ def _content_lines(ratios: np.ndarray) -> np.ndarray:
             break
         low, high = new
     # The clusters' middle separates prose from link lists; short paragraphs between prose stay.
-    return smooth >= min((low + high) / 2, 20.0)
+    return (smooth >= min((low + high) / 2, 20.0)) & (ratios > 0)
 
 
 def main_text(html: str) -> str:
@@ -141,7 +142,7 @@ def main_text(html: str) -> str:
     return " ".join(line for (line, *_), good in zip(lines, chosen) if good) or " ".join(line for line, *_ in lines)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _extract(pages: pd.Series) -> pd.Series:
     return pages.map(main_text)
 

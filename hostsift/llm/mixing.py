@@ -107,14 +107,22 @@ def _plan(docs: DataFrame, preference: Column) -> DataFrame:
 def mix_sources(docs: DataFrame, preference: Column | None = None) -> DataFrame:
     """``docs`` with ``size, source_size, target, copies``; ``copies`` is how often the mix takes a row.
 
-    ``preference`` (positive, 1 where it is missing) multiplies a document's inclusion odds.
+    Columns of ``docs`` with these names are replaced.  ``preference`` (positive, 1 where it is
+    missing) multiplies a document's inclusion odds.
     """
     preferred = F.coalesce(preference.cast("double"), F.lit(1.0)) if preference is not None else F.lit(1.0)
-    plan = broadcast_if_small(_plan(docs, preferred).withColumnRenamed("source", "__source"))
-    sampled = (F.col("share") > 0) & (_rank(preferred, F.col("share")) < F.col("cut"))
-    copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce(sampled.cast("long"), F.lit(0))).otherwise(0)
-    joined = docs.withColumn("size", word_count(F.col("text"))).join(plan, docs.source.eqNullSafe(F.col("__source")))
-    return joined.withColumn("copies", copies.cast("long")).select(*(docs[c] for c in docs.columns), "size", "source_size", "target", "copies")
+    found = _plan(docs, preferred)
+    plan = broadcast_if_small(found.select(F.col("source").alias("__source"), F.struct(*found.columns).alias("__plan")))
+    share, part = F.col("__plan.share"), F.col("__plan")
+    sampled = (share > 0) & (_rank(preferred, share) < part.cut)
+    copies = F.when(F.col("__size") > 0, part.whole + F.coalesce(sampled.cast("long"), F.lit(0))).otherwise(0).cast("long")
+    sized = docs.withColumn("__size", word_count(F.col("text")))
+    joined = sized.join(plan, F.col("source").eqNullSafe(F.col("__source"))).withColumn("__copies", copies)
+    return (
+        joined.withColumn("size", F.col("__size")).withColumn("source_size", part.source_size)
+        .withColumn("target", part.target).withColumn("copies", F.col("__copies"))
+        .drop("__size", "__source", "__plan", "__copies")
+    )
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

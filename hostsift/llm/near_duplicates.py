@@ -144,7 +144,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    source = docs.select("doc_id", text_key().alias("node"), "text")
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("node"), "text")
     marked = source.mapInArrow(_signatures, "doc_id long, node long, n_shingles long, halves array<long>").checkpoint()
     texts = (
         marked.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("halves").alias("halves"))
