@@ -105,6 +105,9 @@ class _Lines(HTMLParser):
                 self._pop()
             self._pop()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)  # as browsers read <![...> in HTML
+
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.text.append(data)
