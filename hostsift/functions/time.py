@@ -44,6 +44,11 @@ def utc(value: str | dt.datetime) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
+def from_micros(micros: int | None) -> dt.datetime | None:
+    """The UTC instant of microseconds since 1970; collected timestamps would be in the driver's zone."""
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def ts_lit(value: str | dt.datetime) -> Column:
     """A timestamp literal for a UTC instant, whatever the session time zone."""
     return F.lit(utc(value)).cast("timestamp")

@@ -97,7 +97,7 @@ def overlap_pairs(incidence: DataFrame, feeds: DataFrame, n_feeds: int) -> DataF
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(vertex, label): label is the byte-smallest vertex of its component.
 
     Min-label propagation: each round every vertex takes the smallest label among itself and
@@ -109,7 +109,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         edges.select(F.col("v").alias("src"), F.col("u").alias("dst"))
     ).cache()
     labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both["src"] == labels["vertex"]).select(F.col("dst").alias("vertex"), "label")
         new = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label")).checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").filter(F.col("label") != F.col("old"))

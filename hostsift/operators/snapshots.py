@@ -51,56 +51,23 @@ def latest_fetches(feed_fetches: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def should_spread(feed_lines: DataFrame) -> bool:
-    """Whether selected lines should be spread over all cores before they are parsed.
-
-    Parsing is CPU-heavy and a scan task covers whole Parquet row groups, so a line table read
-    by few scan tasks would be parsed by few tasks.  ``hostsift.spreadLines`` is ``true``,
-    ``false`` or ``auto`` (default): spread when the scan has fewer partitions than the default
-    parallelism.  Tables read by many tasks (many files, or large files split by row group) are
-    not shuffled for this.
-    """
-    spark = feed_lines.sparkSession
-    mode = spark.conf.get("hostsift.spreadLines", "auto").lower()
-    if mode in ("true", "false"):
-        return mode == "true"
-    return feed_lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-
-
-# Largest fetch-id list pushed into the line-table scan as a literal filter.
-SCAN_FILTER_MAX_IDS = 10_000
-
-
-def lines_of(feed_lines: DataFrame, fetches: DataFrame, columns=("fetch_id",), spread: bool | None = None) -> DataFrame:
+def lines_of(feed_lines: DataFrame, fetches: DataFrame, columns=("fetch_id",)) -> DataFrame:
     """The stored lines of the given fetches, tagged with the fetches' other columns.
 
-    The fetch list is small next to the line table (one row per feed, or per fetch).  When it
-    holds at most ``SCAN_FILTER_MAX_IDS`` ids they are also pushed into the scan as an ``IN``
-    filter, so Parquet row groups of other fetches are skipped by their statistics (a line table
-    appended fetch by fetch is clustered on ``fetch_id``); the list is then broadcast for the
-    join, and the line table is never shuffled for it.  Above the bound the join is a
-    size-checked broadcast or a shuffle join.  With ``spread`` (default: :func:`should_spread`)
-    the selected lines are then hash-partitioned on (fetch_id, line_no) over the default
-    parallelism so parsing keeps every core busy; hashing is deterministic on retry without the
-    local sort a round-robin repartition needs.
+    The smallest and largest fetch id are pushed into the scan, so Parquet row groups outside that
+    range are skipped by their statistics (a line table appended fetch by fetch is clustered on
+    ``fetch_id``).  The fetch list is small next to the line table and is broadcast for the join
+    when its size allows.  How many tasks read the lines is left to Spark's file settings.
     """
     keep = fetches.select(*columns)
-    ids = [r.fetch_id for r in keep.select("fetch_id").distinct().limit(SCAN_FILTER_MAX_IDS + 1).collect()]
-    if len(ids) <= SCAN_FILTER_MAX_IDS:
-        selected = feed_lines.filter(F.col("fetch_id").isin(ids)).join(F.broadcast(keep), "fetch_id")
-    else:
-        selected = feed_lines.join(broadcast_if_small(keep), "fetch_id")
-    if spread is None:
-        spread = should_spread(feed_lines)
-    if spread:
-        selected = selected.repartition(feed_lines.sparkSession.sparkContext.defaultParallelism, "fetch_id", "line_no")
-    return selected
+    ends = keep.agg(F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).first()
+    return feed_lines.filter(F.col("fetch_id").between(ends.lo, ends.hi)).join(broadcast_if_small(keep), "fetch_id")
 
 
 def latest_snapshots(feed_fetches: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Newest successful stored snapshot per fetched feed, with its line count."""
     latest = latest_fetches(feed_fetches)
-    counts = lines_of(feed_lines.select("fetch_id"), latest, spread=False).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("line_count"))
+    counts = lines_of(feed_lines.select("fetch_id"), latest).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("line_count"))
     return latest.join(counts, "fetch_id", "left").select(
         "source_name",
         "fetch_id",
@@ -197,7 +164,7 @@ def ingest_snapshots(feed_fetches: DataFrame, feed_lines: DataFrame) -> DataFram
     """
     records = fetch_records(feed_fetches)
     ok_ids = successful(records).select("fetch_id")
-    digests = body_digests(lines_of(feed_lines, ok_ids, spread=False))
+    digests = body_digests(lines_of(feed_lines, ok_ids))
     return (
         records.join(digests, "fetch_id", "left")
         .select(

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostsift.functions.time import from_micros
 from hostsift.operators.ranking import sorted_positions
 from hostsift.plans import export
 from hostsift.plans.compile import Compilation
@@ -31,8 +32,8 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 def generated_stamp(c: Compilation) -> str:
     """The header timestamp: the newest snapshot compiled, as UTC text (never the wall clock)."""
-    newest = c.bodies.agg(F.max("fetched_at").alias("t")).first().t
-    return newest.strftime("%Y-%m-%d %H:%M:%S UTC") if newest is not None else "no snapshots"
+    newest = c.bodies.agg(F.unix_micros(F.max("fetched_at")).alias("t")).first().t
+    return from_micros(newest).strftime("%Y-%m-%d %H:%M:%S UTC") if newest is not None else "no snapshots"
 
 
 def positioned_tiers(c: Compilation) -> DataFrame:

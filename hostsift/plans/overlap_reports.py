@@ -73,7 +73,8 @@ def approx_source_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_per_source(spark: SparkSession, folder: str) -> DataFrame:
     c = Compilation.from_tables(spark, folder, with_allowlist=False)
-    return sketches.approx_distinct_per_source(c.extracted)
+    counted = sketches.approx_distinct_per_source(c.extracted)
+    return c.bodies.select("source_name").join(counted, "source_name", "left").fillna(0.0, ["approx_distinct"])
 
 
 def approx_tier_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostsift.functions.time import from_micros, ts_lit
 from hostsift.operators import snapshots, state
 from hostsift.plans import jobs
 from hostsift.plans.compile import Compilation
@@ -36,7 +37,7 @@ def refresh_batch(
     written: dict[str, str] = {}
     seen = store.read("seen", "fetch_id bigint")
     recs = new_records(batch, seen).cache()
-    as_of = batch.agg(F.max("recorded_at").alias("t")).first().t
+    as_of = from_micros(batch.agg(F.unix_micros(F.max("recorded_at")).alias("t")).first().t)
     if as_of is None:
         return written
     columns = [c.split()[0] for c in FETCH_SCHEMA.split(", ")]
@@ -54,16 +55,19 @@ def refresh_batch(
     ok = snapshots.successful(recs).join(remaining.select("source_name"), "source_name", "left_semi").select(
         "fetch_id", "source_name", "url", "fetched_at"
     )
-    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, ok.select("fetch_id"), spread=False))
+    # A fetch no newer than its feed's state arrived late: it may not turn the state back.
+    known = kept.select("source_name", F.col("last_fetch_at").alias("known_at"))
+    ok = ok.join(known, "source_name", "left").filter(F.col("known_at").isNull() | (F.col("fetched_at") > F.col("known_at"))).drop("known_at")
+    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, ok.select("fetch_id")))
     hashed = ok.join(digests.select("fetch_id", "content_hash"), "fetch_id", "left").withColumn(
         "content_hash", F.coalesce("content_hash", F.sha2(F.lit(""), 256))
     ).cache()
     changed = state.detect_changes(hashed, kept).filter("changed").select("source_name").distinct().count()
     n_purged = purged.count()
-    last = log.filter(F.coalesce(F.col("compiled"), F.lit(False)) & (F.col("run_at") <= F.lit(as_of))).agg(
-        F.max("run_at").alias("m")
+    last = log.filter(F.coalesce(F.col("compiled"), F.lit(False)) & (F.col("run_at") <= ts_lit(as_of))).agg(
+        F.unix_micros(F.max("run_at")).alias("m")
     ).first().m
-    reason = gate_reason(False, last, as_of, n_purged, changed)
+    reason = gate_reason(False, from_micros(last), as_of, n_purged, changed)
     all_count = general_count = None
     if reason is not None:
         c = Compilation(remaining, records, feed_lines, rules, as_of)
