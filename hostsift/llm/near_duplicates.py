@@ -10,11 +10,12 @@ hashes, and uses every pair of one half key from each as the key of one table: 3
 serve 64 tables of four hashes each, where separate tables would need 256.  At similarity 0.8 a
 pair shares no table with probability 6e-4, at 0.85 7e-5, at 0.9 3e-6.
 
-Within a table entry a few members are compared with all others and then leave the entry, so
-copies collapse into one group after a few comparisons each instead of meeting in pairs.  Entries
-that still span two groups go on with more members at a time, always against members of other
-groups only, until none is left.  Every comparison that could add a link between two groups is
-made, none is sampled or capped.
+Within a table entry a few members are first compared with all others, so copies collapse into one
+group after a few comparisons each instead of meeting in pairs.  What then still spans two groups
+is compared in blocks, by a 512-bit parity sketch of each set: the bits in which two sketches differ
+never outnumber the elements in which the sets differ, so pairs ruled out by them are no links.
+The others, each reported by one entry only, are confirmed.  No comparison that could add a link
+between two groups is sampled or capped.
 
 Equal texts are one text here and compared once.  Rows with a null id take part; a group's id is
 its smallest non-null id.  Repeated rows get equal results.
@@ -36,7 +37,10 @@ from hostsift.operators.joins import broadcast_if_small
 WIDTH = 5
 BANDS = 8
 ROWS = 2
-CENTRES = (4, 4, 16, 64)  # members of an entry that each round compares with the others; the last repeats
+CENTRES = 4  # members of an entry that a round compares with all others
+ROUNDS = 2
+BLOCK = 2048  # members of an entry that one comparison block holds of either side
+SKETCH_BITS = 512
 _CHUNK = 1 << 15
 
 
@@ -72,18 +76,26 @@ def half_keys(elements: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` bins, whether an odd number of elements falls into it, as bytes."""
+    bins = (elements % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(bins, minlength=SKETCH_BITS) & 1).astype(np.uint8))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys = [], []
+        sizes, keys, marks = [], [], []
         for text in utf8_texts(batch.column("text")):
             elements = shingles(text)
             sizes.append(len(elements))
-            keys.append(half_keys(elements).view(np.int64))
+            halves = half_keys(elements)
+            keys.append(halves.view(np.int64))
+            marks.append(halves.astype(np.uint32).tobytes() + parity_sketch(elements).tobytes())
         flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
         lists = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * 2 * BANDS, pa.array(flat))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("node"), pa.array(sizes, pa.int64()), lists],
-            ["doc_id", "node", "n_shingles", "halves"],
+            [batch.column("doc_id"), batch.column("node"), pa.array(sizes, pa.int64()), lists, pa.array(marks, pa.binary())],
+            ["doc_id", "node", "n_shingles", "halves", "marks"],
         )
 
 
@@ -107,6 +119,57 @@ def _similar(percent: int):
     return confirm
 
 
+def _candidates(percent: int):
+    """Pairs of one block that the sketches don't rule out, from rows sorted by block.
+
+    ``marks`` holds a text's half keys, cut to 32 bits, and its sketch.  A pair that shares several
+    entries is reported by the one of its first equal half key on each side.
+    """
+
+    def compare(rows: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+        node, label, size, slot, side, even = (
+            rows.column(c).to_numpy() for c in ("node", "label", "n_shingles", "slot", "side", "even")
+        )
+        marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), np.uint8).reshape(len(node), -1)
+        halves = np.ascontiguousarray(marks[:, : 8 * BANDS]).view(np.uint32)
+        sketch = np.ascontiguousarray(marks[:, 8 * BANDS :]).view(np.uint64)
+        left, right = [], []
+        at = np.arange(len(node))
+        for step in count(1):
+            at = at[at + step < ends[at]]
+            if not len(at):
+                break
+            to = at + step
+            differ = np.bitwise_count(sketch[at] ^ sketch[to]).sum(axis=1, dtype=np.int64)
+            good = (100 + percent) * differ <= (100 - percent) * (size[at] + size[to])
+            good &= (label[at] != label[to]) & (even[at] | (side[at] != side[to]))
+            a, b = at[good], to[good]
+            if len(a):
+                same = halves[a] == halves[b]
+                home = same[:, :BANDS].argmax(axis=1) * BANDS + same[:, BANDS:].argmax(axis=1)
+                left.append(node[a[home == slot[a]]])
+                right.append(node[b[home == slot[a]]])
+        a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (left, right))
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            block = rows.column("block").to_numpy()
+            starts = np.flatnonzero(np.diff(block)) + 1
+            last = int(starts[-1]) if len(starts) else 0
+            if last:
+                ends = np.repeat(starts, np.diff(starts, prepend=0))
+                yield compare(rows.slice(0, last), ends)
+            held = rows.slice(last)
+        if held is not None and len(held):
+            yield compare(held, np.full(len(held), len(held)))
+
+    return run
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links ``(a, b)``: ``node, label`` for every linked node.
 
@@ -136,6 +199,38 @@ def _texts_of(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return own.join(needed, own.doc_id.eqNullSafe(F.col("id")) & (own.node == F.col("n")), "left_semi").drop("doc_id")
 
 
+def _centre_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``(a, b)`` of each entry's centres with its members of other groups."""
+    # The same priorities in all entries, so that a group meets the same few centres everywhere.
+    ranks = [F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(CENTRES)]
+    least = [F.min(F.struct(r.alias("r"), "node", "label")) for r in ranks]
+    groups = members.groupBy("entry").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.array(*least).alias("centres"))
+    met = members.join(groups.filter("lo != hi"), "entry").select("node", "label", F.explode("centres").alias("c")).filter("label != c.label")
+    return met.select(F.greatest("node", "c.node").alias("a"), F.least("node", "c.node").alias("b")).distinct()
+
+
+def _block_pairs(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups in one entry whose sketches allow a link.
+
+    An entry of more than ``BLOCK`` members is dealt into parts, and each two parts meet in a block
+    of their own, so that no task holds a whole entry.
+    """
+    groups = members.groupBy("entry").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("n"))
+    parts = F.ceil(F.col("n") / BLOCK)
+    dealt = (
+        members.join(groups.filter("lo != hi").select("entry", parts.alias("parts")), "entry")
+        .withColumn("side", F.pmod(F.xxhash64("node", F.lit("part")), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .select(
+            F.xxhash64("entry", F.least("side", "other"), F.greatest("side", "other")).alias("block"),
+            *("node", "label", "slot", "side"),
+            (F.col("side") == F.col("other")).alias("even"),
+        )
+    )
+    marked = dealt.join(texts.select("node", "n_shingles", "marks"), "node")
+    return marked.repartition("block").sortWithinPartitions("block").mapInArrow(_candidates(percent), "a long, b long").distinct()
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): its key, set size and group.
 
@@ -145,39 +240,30 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("node"), "text")
-    marked = source.mapInArrow(_signatures, "doc_id long, node long, n_shingles long, halves array<long>").checkpoint()
+    marked = source.mapInArrow(_signatures, "doc_id long, node long, n_shingles long, halves array<long>, marks binary").checkpoint()
     texts = (
-        marked.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("halves").alias("halves"))
+        marked.filter("n_shingles > 0")
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ("n_shingles", "halves", "marks")))
     ).checkpoint()
 
     first = texts.select("node", F.posexplode(F.slice("halves", 1, BANDS)).alias("i", "x"), F.slice("halves", BANDS + 1, BANDS).alias("rest"))
-    entries = first.select("node", "i", "x", F.posexplode("rest").alias("j", "y")).select(F.xxhash64("i", "x", "j", "y").alias("entry"), "node")
+    entries = first.select("node", "i", "x", F.posexplode("rest").alias("j", "y")).select(
+        F.xxhash64("i", "x", "j", "y").alias("entry"), (F.col("i") * BANDS + F.col("j")).alias("slot"), "node"
+    )
     shared = entries.groupBy("entry").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo != hi").select("entry")
     members = entries.join(shared, "entry").withColumn("label", F.col("node")).checkpoint()
 
-    links = labels = tested = None
-    for turn in count():
-        # The same priorities in all entries, so that a group meets the same few centres everywhere.
-        ranks = [F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(CENTRES[min(turn, len(CENTRES) - 1)])]
-        least = [F.min(F.struct(r.alias("r"), "node", "label")) for r in ranks]
-        groups = members.groupBy("entry").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.array(*least).alias("centres"))
-        members = members.join(groups.filter("lo != hi").select("entry", "centres"), "entry").checkpoint()
-        if members.isEmpty():
-            break
-        met = members.select("node", "label", F.explode("centres").alias("c")).filter("label != c.label")
-        pairs = met.select(F.greatest("node", "c.node").alias("a"), F.least("node", "c.node").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        tested = pairs if tested is None else tested.union(pairs)
+    links = labels = None
+    for turn in range(ROUNDS + 1):
+        pairs = (_centre_pairs(members, turn) if turn < ROUNDS else _block_pairs(members, texts, percent)).checkpoint()
         own = _texts_of(docs, texts, pairs)
         both = pairs.join(own.withColumnRenamed("node", "a"), "a").join(own.select(F.col("node").alias("b"), F.col("text").alias("centre_text")), "b")
-        found = both.select("a", "b", "text", "centre_text").mapInArrow(_similar(percent), "a long, b long").distinct().checkpoint()
-        members = members.filter(~F.array_contains("centres.node", F.col("node"))).select("entry", "node", "label")
+        found = both.select("a", "b", "text", "centre_text").mapInArrow(_similar(percent), "a long, b long").checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = components(links)
-            members = members.drop("label").join(labels, "node", "left").select("entry", "node", F.coalesce("label", "node").alias("label"))
+            members = members.drop("label").join(labels, "node", "left").select("entry", "slot", "node", F.coalesce("label", "node").alias("label"))
 
     out = marked.select("doc_id", "node", "n_shingles")
     group = F.col("node")

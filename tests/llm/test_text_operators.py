@@ -80,6 +80,28 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == parent
 
 
+def test_many_unlinked_variants_of_one_text(spark, monkeypatch):
+    """Variants that share most entries but few links, with blocks small enough to be dealt into parts."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    draw, base, texts = random.Random(8), words(150, 9), []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(draw.randint(1, 8)):
+            copy[draw.randrange(150)] = "v" + str(draw.randrange(10**6))
+        texts.append(copy)
+    sets = [{tuple(t[k : k + 5]) for k in range(146)} for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 20
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(frame, 85).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+
+
 def test_token_counts_equal_the_library(spark, docs, none):
     from tokenizers import Tokenizer
 
