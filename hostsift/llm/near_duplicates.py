@@ -119,6 +119,29 @@ def _similar(percent: int):
     return confirm
 
 
+def _may_link(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sketches allow a link; ``sizes`` holds the sum of both set sizes.  Never rules out a real one."""
+    differ = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * differ <= (100 - percent) * sizes
+
+
+def _sketches(marks: list[bytes]) -> np.ndarray:
+    rows = np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), 8 * BANDS + SKETCH_BITS // 8)
+    return np.ascontiguousarray(rows[:, 8 * BANDS :]).view(np.uint64)
+
+
+def _possible(percent: int):
+    """Keeps the pairs that the sketches don't rule out."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (_sketches(batch.column(c).to_pylist()) for c in ("marks", "centre_marks"))
+            good = _may_link(one, other, batch.column("sizes").to_numpy(), percent)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(good))
+
+    return check
+
+
 def _candidates(percent: int):
     """Pairs of one block that the sketches don't rule out, from rows sorted by block.
 
@@ -130,9 +153,9 @@ def _candidates(percent: int):
         node, label, size, slot, side, even = (
             rows.column(c).to_numpy() for c in ("node", "label", "n_shingles", "slot", "side", "even")
         )
-        marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), np.uint8).reshape(len(node), -1)
-        halves = np.ascontiguousarray(marks[:, : 8 * BANDS]).view(np.uint32)
-        sketch = np.ascontiguousarray(marks[:, 8 * BANDS :]).view(np.uint64)
+        held = rows.column("marks").to_pylist()
+        halves = np.frombuffer(b"".join(m[: 8 * BANDS] for m in held), np.uint32).reshape(len(node), -1)
+        sketch = _sketches(held)
         left, right = [], []
         at = np.arange(len(node))
         for step in count(1):
@@ -140,8 +163,7 @@ def _candidates(percent: int):
             if not len(at):
                 break
             to = at + step
-            differ = np.bitwise_count(sketch[at] ^ sketch[to]).sum(axis=1, dtype=np.int64)
-            good = (100 + percent) * differ <= (100 - percent) * (size[at] + size[to])
+            good = _may_link(sketch[at], sketch[to], size[at] + size[to], percent)
             good &= (label[at] != label[to]) & (even[at] | (side[at] != side[to]))
             a, b = at[good], to[good]
             if len(a):
@@ -174,16 +196,19 @@ def components(links: DataFrame) -> DataFrame:
     """Connected components of links ``(a, b)``: ``node, label`` for every linked node.
 
     Labels are the smallest node of a component.  Each round takes the smallest label around a
-    node and then that label's own label, so a chain of n links needs about log n rounds.
+    node and then that label's own label, so a chain of n links needs about log n rounds.  Labels
+    that fit are broadcast, which leaves one shuffle per round.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.explode(ways).alias("w")).select("w.a", "w.b").checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
     labels = labels.withColumn("label", F.least("node", "label")).checkpoint()
     while True:
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
-        step = labels.join(near, labels.node == near.a).select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        top = labels.select(F.col("node").alias("label"), F.col("label").alias("top"))
+        known = broadcast_if_small(labels)
+        near = both.join(known, both.b == known.node).groupBy("a").agg(F.min("label").alias("near"))
+        own = known.select("node", F.col("label").alias("old"))
+        step = near.join(own, near.a == own.node).select("node", "old", F.least("old", "near").alias("label"))
+        top = known.select(F.col("node").alias("label"), F.col("label").alias("top"))
         step = step.join(top, "label", "left").select("node", "old", F.least("label", "top").alias("label")).checkpoint()
         labels = step.select("node", "label")
         if step.filter("old != label").isEmpty():
@@ -199,14 +224,18 @@ def _texts_of(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return own.join(needed, own.doc_id.eqNullSafe(F.col("id")) & (own.node == F.col("n")), "left_semi").drop("doc_id")
 
 
-def _centre_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``(a, b)`` of each entry's centres with its members of other groups."""
+def _centre_pairs(members: DataFrame, texts: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of each entry's centres with its members of other groups, if sketches allow a link."""
     # The same priorities in all entries, so that a group meets the same few centres everywhere.
     ranks = [F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(CENTRES)]
     least = [F.min(F.struct(r.alias("r"), "node", "label")) for r in ranks]
     groups = members.groupBy("entry").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.array(*least).alias("centres"))
     met = members.join(groups.filter("lo != hi"), "entry").select("node", "label", F.explode("centres").alias("c")).filter("label != c.label")
-    return met.select(F.greatest("node", "c.node").alias("a"), F.least("node", "c.node").alias("b")).distinct()
+    pairs = met.select(F.greatest("node", "c.node").alias("a"), F.least("node", "c.node").alias("b")).distinct()
+    one = texts.select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), "marks")
+    other = texts.select(F.col("node").alias("b"), F.col("n_shingles").alias("m"), F.col("marks").alias("centre_marks"))
+    marked = pairs.join(one, "a").join(other, "b").select("a", "b", (F.col("n") + F.col("m")).alias("sizes"), "marks", "centre_marks")
+    return marked.mapInArrow(_possible(percent), "a long, b long")
 
 
 def _block_pairs(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -254,15 +283,16 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     shared = entries.groupBy("entry").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo != hi").select("entry")
     members = entries.join(shared, "entry").withColumn("label", F.col("node")).checkpoint()
 
-    links = labels = None
+    labels = None
     for turn in range(ROUNDS + 1):
-        pairs = (_centre_pairs(members, turn) if turn < ROUNDS else _block_pairs(members, texts, percent)).checkpoint()
+        pairs = (_centre_pairs(members, texts, turn, percent) if turn < ROUNDS else _block_pairs(members, texts, percent)).checkpoint()
         own = _texts_of(docs, texts, pairs)
         both = pairs.join(own.withColumnRenamed("node", "a"), "a").join(own.select(F.col("node").alias("b"), F.col("text").alias("centre_text")), "b")
         found = both.select("a", "b", "text", "centre_text").mapInArrow(_similar(percent), "a long, b long").checkpoint()
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = components(links)
+            # Earlier links are all in the labels: each node's link to its label says the same.
+            earlier = None if labels is None else labels.filter("node != label").select(F.col("node").alias("a"), F.col("label").alias("b"))
+            labels = components(found if earlier is None else found.union(earlier))
             members = members.drop("label").join(labels, "node", "left").select("entry", "slot", "node", F.coalesce("label", "node").alias("label"))
 
     out = marked.select("doc_id", "node", "n_shingles")
