@@ -9,10 +9,12 @@ the line table; the operators pass fetch ids and join lines in only where a body
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsift.functions.time import ts_lit
@@ -120,7 +122,7 @@ def _digest_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             continue
         ids = batch["fetch_id"].to_numpy()
         lines = batch["line"].tolist()
-        starts = [0] + [i for i in range(1, len(ids)) if ids[i] != ids[i - 1]] + [len(ids)]
+        starts = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
         for a, b in zip(starts[:-1], starts[1:]):
             fid = int(ids[a])
             if fid != current:
@@ -184,23 +186,23 @@ def ingest_snapshots(feed_fetches: DataFrame, feed_lines: DataFrame) -> DataFram
     )
 
 
-def append_snapshots(snapshots: DataFrame, path: str) -> int:
-    """Append snapshot rows to the table at ``path``, skipping fetch ids already there.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
-    Re-running with the same input writes nothing new, so a retried job is idempotent.
-    Returns the number of rows appended.
+
+def update_snapshots(feed_fetches: DataFrame, feed_lines: DataFrame, path: str) -> DataFrame:
+    """Append the fetches missing from the snapshot table at ``path``; return the rows of all given ones.
+
+    Only the bodies of new fetches are read and hashed, so a rerun appends nothing.  Two runs that
+    append the same fetch at once leave two equal rows, which count as one.
     """
-    spark = snapshots.sparkSession
-    try:
-        existing = spark.read.parquet(path).select("fetch_id")
-        new = snapshots.join(existing, "fetch_id", "left_anti")
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        new = snapshots
-    new = new.cache()
-    n = new.count()
-    if n:
-        new.write.mode("append").parquet(path)
-    new.unpersist()
-    return n
+    spark = feed_fetches.sparkSession
+    key = ["fetch_id", "source_name", "fetched_at"]
+    records = fetch_records(feed_fetches)
+    stored = path_exists(spark, os.path.join(path, "_SUCCESS"))
+    new = records.join(spark.read.parquet(path).select(*key), key, "left_anti") if stored else records
+    if not stored or not new.isEmpty():
+        ingest_snapshots(new, feed_lines).write.mode("append").parquet(path)
+    table = spark.read.parquet(path)
+    return table.join(records.select(*key), key, "left_semi").select(*table.columns).dropDuplicates(["fetch_id"])

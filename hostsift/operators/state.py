@@ -3,7 +3,7 @@
 Fetch records are small (one row per attempt, bodies stay in the line table), and a feed's
 fetch history is bounded by its schedule, so ordering a feed's fetches in a window partitioned
 by ``source_name`` never gathers unbounded data in one task.  Content hashes are computed once
-per fetch by :func:`hostsift.operators.snapshots.body_digests`.
+per fetch and kept (:func:`hostsift.operators.snapshots.update_snapshots`).
 """
 
 from __future__ import annotations
@@ -51,21 +51,6 @@ def parse_state(source_state: DataFrame) -> DataFrame:
     )
 
 
-def hashed_fetches(feed_fetches: DataFrame, feed_lines: DataFrame, as_of=None) -> DataFrame:
-    """Distinct successful fetches with their body's content hash.
-
-    Columns: fetch_id, source_name, url, fetched_at, recorded_at, content_hash.
-    """
-    ok = snapshots.fetch_records(snapshots.successful(feed_fetches, as_of)).select(
-        "fetch_id", "source_name", "url", "fetched_at", "recorded_at"
-    )
-    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, ok.select("fetch_id")))
-    empty_hash = F.sha2(F.lit(""), 256)
-    return ok.join(digests.select("fetch_id", "content_hash"), "fetch_id", "left").withColumn(
-        "content_hash", F.coalesce("content_hash", empty_hash)
-    )
-
-
 def detect_changes(fetches: DataFrame, state: DataFrame) -> DataFrame:
     """Flag each successful fetch whose hash differs from the one before (stored state first).
 

@@ -30,6 +30,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a result as the table ``name`` of a run folder and return what was written."""
+    path = os.path.join(folder, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def generated_stamp(c: Compilation) -> str:
     """The header timestamp: the newest snapshot compiled, as UTC text (never the wall clock)."""
     newest = c.bodies.agg(F.unix_micros(F.max("fetched_at")).alias("t")).first().t

@@ -7,6 +7,8 @@ by :class:`~hostsift.plans.compile.Compilation`.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from hostsift.operators.ranking import sorted_positions
 from hostsift.plans import export, jobs
 from hostsift.plans.compile import Compilation
 from hostsift.sources.allowlist import parse_allowlist
+from hostsift.sources.tables import Tables
 
 
 def _c(spark: SparkSession, folder: str, **kw) -> Compilation:
@@ -52,9 +55,10 @@ def format_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine: latest-body lines that are not noise yet yield no domain."""
+    """Latest-body lines that are not noise yet yield no domain, written to a quarantine table."""
     c = _c(spark, folder, with_allowlist=False)
-    return extract.rejected_lines(c.classified).select("source_name", "fetch_id", "line_no", "line", "reason")
+    lines = extract.rejected_lines(c.classified).select("source_name", "fetch_id", "line_no", "line", "reason")
+    return jobs.publish(lines, jobs.new_run_folder(spark, "rejected"), "lines")
 
 
 def invalid_domain_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +177,30 @@ def feed_redundancy(spark: SparkSession, folder: str, min_others: int = 2) -> Da
     )
 
 
+def feed_traffic_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog feed: the DNS queries it blocks, those no other feed blocks, and their clients.
+
+    The well-formed lines of the observation files stand for the query log: the file is the client
+    and the first field the name asked for.  Queries are counted per name and client before they
+    meet the feeds that list the name, at most one row per feed.
+    """
+    c = _c(spark, folder)
+    fields = F.split("line", "\t")
+    name = F.translate(fields[0], string.ascii_uppercase, string.ascii_lowercase)
+    log = Tables(spark, folder).observation_files.filter(F.size(fields) == 3)
+    asked = log.groupBy(name.alias("domain"), F.col("file_id").alias("client")).agg(F.count("*").alias("n"))
+    listed = c.observations.groupBy("domain").agg(F.collect_set("source_id").alias("feeds"))
+    blocking = allow.flag_allowlisted(listed, c.rules).filter(~F.col("allowlisted")).select("domain", "feeds")
+    hits = blocking.join(asked, "domain").select("client", "n", (F.size("feeds") == 1).alias("sole"), F.explode("feeds").alias("source_id"))
+    per = hits.groupBy("source_id", "client").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("sole"), F.col("n"))).alias("alone"))
+    per = per.groupBy("source_id").agg(
+        F.sum("n").alias("blocked_queries"), F.sum("alone").alias("sole_queries"), F.count("*").alias("clients")
+    )
+    return c.catalog.select("source_id", "source_name").join(per, "source_id", "left").select(
+        "source_name", *(F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("blocked_queries", "sole_queries", "clients"))
+    )
+
+
 def nsfw_only_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Survivors no general feed lists, with the number of NSFW feeds listing them."""
     counts = _listing_counts(_c(spark, folder))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from hostsift.functions.time import ts_lit
 from hostsift.operators import history, snapshots, state
+from hostsift.plans import jobs
+from hostsift.plans.snapshot_store import stored_fetches, stored_snapshots
 from hostsift.sources.catalog import catalog_duplicates as _catalog_duplicates
 from hostsift.sources.catalog import catalog_from_sources
 from hostsift.sources.tables import Tables
@@ -19,6 +21,7 @@ from hostsift.sources.tables import Tables
 PURGE_AS_OF = "2026-04-06 01:00:00"
 STATE_AS_OF = "2026-02-15 00:00:00"
 FORECAST_AS_OF = "2026-07-01 00:00:00"
+EXPIRE_BEFORE = "2026-03-01 00:00:00"
 GATE_START = "2026-04-01 00:00:00"
 GATE_END = "2026-04-14 23:00:00"
 
@@ -38,13 +41,13 @@ def snapshot_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return snapshots.ingest_snapshots(t.feed_fetches, t.feed_lines)
+    """The lasting snapshot table, with this folder's new fetches appended and hashed."""
+    return stored_snapshots(spark, folder)
 
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    fetches = state.hashed_fetches(t.feed_fetches, t.feed_lines)
+    fetches = stored_fetches(spark, folder)
     return state.detect_changes(fetches, state.parse_state(t.source_state)).select(
         "fetch_id", "source_name", "fetched_at", "content_hash", "previous_hash", "changed"
     )
@@ -52,25 +55,33 @@ def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_source_state(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    fetches = state.hashed_fetches(t.feed_fetches, t.feed_lines)
-    return state.merge_source_state(state.parse_state(t.source_state), fetches)
+    fetches = stored_fetches(spark, folder)
+    merged = state.merge_source_state(state.parse_state(t.source_state), fetches)
+    return jobs.publish(merged, jobs.new_run_folder(spark, "merge"), "source_state")
 
 
 def state_as_of(spark: SparkSession, folder: str, as_of=STATE_AS_OF) -> DataFrame:
     t = Tables(spark, folder)
-    fetches = state.hashed_fetches(t.feed_fetches, t.feed_lines, as_of)
+    fetches = stored_fetches(spark, folder, as_of)
     return state.merge_source_state(state.parse_state(t.source_state), fetches).drop("metadata")
 
 
 def purge_stale_sources(spark: SparkSession, folder: str, as_of=PURGE_AS_OF) -> DataFrame:
+    """Which feeds a purge retires; writes the catalog and state without them, and their names."""
     t = Tables(spark, folder)
-    st = state.staleness(catalog_from_sources(t.feed_sources), state.parse_state(t.source_state), as_of)
-    return st.select("source_name", "days_unchanged", "purged")
+    catalog, stored = catalog_from_sources(t.feed_sources), state.parse_state(t.source_state)
+    st = state.staleness(catalog, stored, as_of).select("source_name", "days_unchanged", "purged")
+    run = jobs.new_run_folder(spark, "purge")
+    st = jobs.publish(st, run, "staleness")
+    retired = jobs.publish(st.filter("purged").select("source_name"), run, "retired")
+    for name, rows in (("catalog", catalog), ("source_state", stored)):
+        jobs.publish(rows.join(retired, "source_name", "left_anti"), run, name)
+    return st
 
 
 def stale_source_candidates(spark: SparkSession, folder: str, as_of=FORECAST_AS_OF) -> DataFrame:
     t = Tables(spark, folder)
-    fetches = state.hashed_fetches(t.feed_fetches, t.feed_lines)
+    fetches = stored_fetches(spark, folder)
     merged = state.merge_source_state(state.parse_state(t.source_state), fetches)
     st = state.staleness(catalog_from_sources(t.feed_sources), merged, as_of)
     return st.select("source_name", "last_changed_at", "days_unchanged", F.col("purged").alias("would_purge"))
@@ -90,7 +101,7 @@ def fetch_failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_change_rate(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    fetches = state.hashed_fetches(t.feed_fetches, t.feed_lines)
+    fetches = stored_fetches(spark, folder)
     return state.source_change_rate(state.detect_changes(fetches, state.parse_state(t.source_state)))
 
 
@@ -170,6 +181,29 @@ def feed_shrink_alerts(spark: SparkSession, folder: str, ratio: float = 0.5) ->
     return rows.filter((F.col("previous_domains") > 0) & (F.col("latest_domains") < F.lit(ratio) * F.col("previous_domains")))
 
 
+def expire_snapshots(spark: SparkSession, folder: str, cutoff=EXPIRE_BEFORE) -> DataFrame:
+    """Which distinct bodies a replay from ``cutoff`` onwards can still need.
+
+    Writes a smaller store: ``bodies`` holds each needed body once, and ``index`` leads from every
+    needed fetch to its body.  A fetch is needed if it is its feed's newest at some time from the
+    cutoff on, that is, if no later fetch replaced it by then.
+    """
+    order = Window.partitionBy("source_name").orderBy("fetched_at", "fetch_id")
+    replaced = F.lead("fetched_at").over(order)
+    needed = replaced.isNull() | (replaced > F.greatest("fetched_at", ts_lit(cutoff)))
+    run = jobs.new_run_folder(spark, "expire")
+    marked = jobs.publish(stored_fetches(spark, folder).withColumn("needed", needed), run, "fetches")
+    index = marked.filter("needed").select("fetch_id", "source_name", "fetched_at", "content_hash")
+    index = jobs.publish(index, run, "index")
+    held = index.groupBy("content_hash").agg(F.min("fetch_id").alias("fetch_id"))
+    lines = snapshots.lines_of(Tables(spark, folder).feed_lines, held, ("fetch_id", "content_hash"))
+    jobs.publish(lines.select("content_hash", "line_no", "line"), run, "bodies")
+    bodies = marked.groupBy("content_hash").agg(
+        F.max("body_bytes").alias("body_bytes"), F.count("*").alias("fetches"), F.count_if("needed").alias("needed_fetches")
+    )
+    return bodies.withColumn("kept", F.col("needed_fetches") > 0)
+
+
 def fetch_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Download every catalog url once (30 s timeout, no retry); one record per attempt."""
     from hostsift.sources.fetch import fetch_feeds as _fetch

@@ -89,7 +89,11 @@ def validate_catalog_texts(drafts: DataFrame, id_col: str = "draft_id", body_col
     not).  ``preserve`` and unknown keys are not checked; an empty array and repeated names are
     accepted.  Output: id, is_valid, entry_count (array length when valid), error (reason or
     NULL), plus the parsed ``doc`` variant for later stages.
+
+    An object may repeat a key; its last value counts.  Spark decides that by a session setting,
+    which this function turns on.
     """
+    drafts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col(body_col))
     items = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     problems = F.transform(
@@ -146,23 +150,20 @@ def catalog_entries(validated: DataFrame, id_col: str = "draft_id") -> DataFrame
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
     """Load one catalog JSON file as a catalog dimension; an invalid file is an error.
 
-    Unlike the permissive loader this also rejects repeated names, since two entries with one
-    name would silently collapse onto the later id.
+    A name listed more than once keeps its last entry, as in a loaded catalog table.
     """
     text = spark.read.text(path, wholetext=True).select(F.lit(0).alias("draft_id"), F.col("value").alias("body"))
     checked = validate_catalog_texts(text).cache()
     bad = checked.filter(~F.col("is_valid")).select("error").limit(1).collect()
     if bad:
         raise ValueError(f"invalid catalog {path}: {bad[0].error}")
-    entries = catalog_entries(checked)
-    dup = entries.groupBy("name").count().filter("count > 1").limit(1).collect()
-    if dup:
-        raise ValueError(f"invalid catalog {path}: name {dup[0].name!r} is listed twice")
+    last = F.max_by(F.struct("source_id", "url", "nsfw", "preserve"), "source_id")
+    entries = catalog_entries(checked).groupBy(F.col("name").alias("source_name")).agg(last.alias("e"))
     return entries.select(
-        F.col("source_id").cast("bigint").alias("source_id"),
-        F.col("name").alias("source_name"),
-        "url",
-        "nsfw",
-        "preserve",
-        (~F.col("nsfw")).alias("is_general"),
+        F.col("e.source_id").cast("bigint").alias("source_id"),
+        "source_name",
+        "e.url",
+        "e.nsfw",
+        "e.preserve",
+        (~F.col("e.nsfw")).alias("is_general"),
     )

@@ -58,6 +58,7 @@ def test_catalog_validation_cases(spark):
         (8, '[{"name": "a", "url": '),
         (9, '["just text"]'),
         (10, '[{"name": 5, "url": "u", "preserve": true, "extra": {"k": 1}}]'),
+        (11, '[{"name": "old", "url": "u", "name": "new"}]'),
     ]
     df = spark.createDataFrame(drafts, "draft_id bigint, body string")
     checked = cat.validate_catalog_texts(df)
@@ -65,10 +66,21 @@ def test_catalog_validation_cases(spark):
     assert valid == {
         1: (True, 2), 2: (False, None), 3: (False, None), 4: (False, None), 5: (False, None),
         6: (True, 0), 7: (False, None), 8: (False, None), 9: (False, None), 10: (True, 1),
+        11: (True, 1),
     }
     entries = spark_rows(cat.catalog_entries(checked))
     assert entries == [
         (1, 0, "a", "u", False, False),
         (1, 1, "b", "v", True, False),
         (10, 0, "5", "u", False, True),
+        (11, 0, "new", "u", False, False),
+    ]
+
+
+def test_catalog_file_keeps_the_last_entry_of_a_name(spark, tmp_path):
+    path = tmp_path / "catalog.json"
+    path.write_text('[{"name": "a", "url": "u"}, {"name": "b", "url": "v"}, {"name": "a", "url": "w", "nsfw": true}]')
+    assert spark_rows(cat.read_catalog_file(spark, str(path))) == [
+        (1, "b", "v", False, False, True),
+        (2, "a", "w", True, False, False),
     ]
