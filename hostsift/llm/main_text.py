@@ -7,9 +7,10 @@ boilerplate by their element, role, or a word of their class or id.
 
 Each remaining line has a text-to-tag ratio: its characters outside links divided by its tags.
 The ratios are smoothed with a Gaussian, and lines above a threshold between the low and the
-high values (found by two-means clustering) form the content region.  Where the page marks its
-content (``article``, ``main`` or an equal role), the region is that element, and where the
-ratios select nothing, all lines that are not boilerplate.
+high values (found by two-means clustering) form the content region.  Where the page marks content
+(``article``, ``main`` or an equal role), the region is completed by the lines of that element, such
+as headings and short paragraphs; a page may mark only a part, so text outside it stays.  Where
+nothing is selected, the region is all lines that are not boilerplate.
 
 Lines are trimmed, inner white space becomes one space, and they are joined in page order by one
 space.  A null or empty page, or one without content, gives an empty text.
@@ -137,12 +138,10 @@ def main_text(html: str) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(inside for *_, inside in lines):
-        return " ".join(line for line, _, _, inside in lines if inside)
     if len(lines) < 2:
         return " ".join(line for line, *_ in lines)
     chosen = _content_lines(np.array([plain / max(1, tags) for _, plain, tags, _ in lines]))
-    return " ".join(line for (line, *_), good in zip(lines, chosen) if good) or " ".join(line for line, *_ in lines)
+    return " ".join(line for (line, *_, inside), good in zip(lines, chosen) if good or inside) or " ".join(line for line, *_ in lines)
 
 
 @F.pandas_udf(StringType())

@@ -226,6 +226,8 @@ def test_main_text():
     prose = "<p>" + "A long sentence of the text itself. " * 4 + "</p>"
     plain = main_text.main_text(page.format(prose * 3 + "<ul>" + "<li><a href=x>Link</a></li>" * 9 + "</ul>"))
     assert plain.count("sentence") == 12 and "Link" not in plain
+    teaser = main_text.main_text(page.format("<article><h2>Teaser</h2></article>" + prose * 3 + "<ul>" + "<li><a href=x>Link</a></li>" * 9 + "</ul>"))
+    assert teaser.startswith("Teaser A long") and teaser.count("sentence") == 12 and "Link" not in teaser
     assert main_text.main_text("") == "" and main_text.main_text("<![x[ <p>a <") is not None
 
 
