@@ -43,6 +43,16 @@ TEMPLATES = (
     ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
     ("epl", "eclipse public license", "made available under the terms of the eclipse public license"),
 )
+# Short notices give only a licence's name; the name is both key phrase and template.
+NOTICES = (
+    ("apache-2.0", "apache license version 2 0"), ("apache-2.0", "apache license 2 0"), ("apache-2.0", "apache 2 0 license"),
+    ("mit", "mit license"), ("bsd", "bsd license"), ("isc", "isc license"),
+    ("mpl-2.0", "mozilla public license version 2 0"), ("mpl-2.0", "mozilla public license v 2 0"), ("mpl-2.0", "mozilla public license 2 0"),
+    ("lgpl", "lesser general public license"), ("agpl", "affero general public license"), ("gpl", "gnu general public license"),
+    ("cc-by", "creative commons attribution license"), ("cc-by", "creative commons attribution 4 0"), ("cc-by", "creative commons attribution 3 0"),
+    ("cc0", "cc0 1 0"), ("unlicense", "the unlicense"), ("epl", "eclipse public license"),
+)
+TEMPLATES += tuple((label, name, name) for label, name in NOTICES)
 RARE_WORDS = 5
 LEAST_SHARE = 0.6
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

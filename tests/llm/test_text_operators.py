@@ -202,6 +202,13 @@ def test_licenses(spark, docs, none):
     assert got[1][:6] == (1, 7, 2, 0, 4, "gpl,reserved")
     assert got[2][:6] == (2, 0, 0, None, None, "")
     assert [got[i].labels for i in (3, 4, 5)] == ["", "mit", ""]
+    notices = {
+        "Released under the MIT License.": "mit", "BSD License": "bsd", "ISC License": "isc", "Apache License 2.0": "apache-2.0",
+        "Mozilla Public License, v. 2.0": "mpl-2.0", "GNU Lesser General Public License": "gpl,lgpl", "a license from MIT": "",
+    }
+    named = licenses.scan_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(named)] == list(notices.values())
+    assert all(r.score == pytest.approx(1.0 if r.labels else 0.0) for r in named)
     assert licenses.scan_licenses(docs).count() == docs.count() and licenses.scan_licenses(none).count() == 0
 
 
