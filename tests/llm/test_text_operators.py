@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from hostsift.llm import (
     decontaminate,
@@ -245,3 +249,27 @@ def test_language_model(docs, none):
     assert {r.n_tokens for r in empty} == {1}
     assert all(r.base_score < 0 and r.score < 0 for r in got)
     assert language_model.score_documents(none).count() == 0
+
+
+@pytest.mark.parametrize("frequent", [0, 60, 1000])
+def test_language_model_counts_pairs_of_rare_words(spark, monkeypatch, frequent):
+    """Equal to plain counting, whether words are top, frequent or rare."""
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "TOP_WORDS", 8)
+    draw = random.Random(12)
+    texts = [[f"w{int(150 * draw.random() ** 3)}" for _ in range(draw.randint(0, 60))] + ["rare", f"pair{i // 4}", f"next{i // 4}"] for i in range(120)]
+    train = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 7 != 2]
+    ends = [["", *t, ""] for t in train]  # the end token also stands before a text
+    single, pair = Counter(w for t in ends for w in t[1:]), Counter(p for t in ends for p in pairwise(t))
+    total = sum(single.values())
+
+    def seen(u, w, less):
+        return (pair[u, w] - less) / max(single[u] - less, 1), (single[w] - less) / (total - less), 1 / (len(single) + 1)
+
+    often = np.array(list(pair.values()), float)
+    bucket = np.array([int(math.log2(single[u])) for u, _ in pair])
+    weights = language_model.mixture_weights(bucket, np.array([seen(u, w, 1) for u, w in pair]).T, often)
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for r in language_model.score_documents(frame).collect():
+        want = sum(math.log10(weights[int(math.log2(single[u] + 1))] @ seen(u, w, 0)) for u, w in pairwise(["", *texts[r.doc_id], ""]))
+        assert r.score == pytest.approx(want, rel=0.01)
