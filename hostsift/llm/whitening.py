@@ -39,6 +39,7 @@ START = 16
 GUARDS = 4  # directions corrected beyond those wanted, which speeds up the last of them
 ROUNDS = 60
 BLOCK_VECTORS = 4096
+PART_BYTES = 1 << 25
 MAX_PARTS = 2048
 
 Product = Callable[[np.ndarray], np.ndarray]
@@ -152,6 +153,9 @@ class Vectors:
         sums = [sum(column) for column in zip(*(part.tolist() for part in parts))] or [0, 0]
         self.count, self.squares, self.sums = sums[0], sums[1], sums[2:]
         self.mean = np.array([s / self.count for s in self.sums])
+        # Many passes follow, so small partitions are read together.
+        parts_of_size = 8 * self.count * len(self.sums) // PART_BYTES
+        self.blocks = blocks.coalesce(min(MAX_PARTS, max(parts_of_size, grid.sparkSession.sparkContext.defaultParallelism)))
 
     def _pass(self, partial: Callable[[np.ndarray], np.ndarray], whole: bool = False) -> list[np.ndarray]:
         """``partial`` of every block, summed within each task."""
