@@ -162,27 +162,27 @@ def body_digests(feed_lines: DataFrame) -> DataFrame:
 def ingest_snapshots(feed_fetches: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """The snapshot table: one row per distinct fetch, with hash, line count and body size.
 
-    Failed fetches keep NULL hash and sizes.  Bodies are not copied: they stay in the line table.
+    These three are NULL for failed fetches, and for successes none of whose lines are stored: even an
+    empty body has one line, so such a body has yet to land.  Bodies are not copied.
     """
     records = fetch_records(feed_fetches)
     ok_ids = successful(records).select("fetch_id")
-    digests = body_digests(lines_of(feed_lines, ok_ids))
-    return (
-        records.join(digests, "fetch_id", "left")
-        .select(
-            "fetch_id",
-            "source_name",
-            "url",
-            "fetched_at",
-            F.col("http_status").cast("int").alias("http_status"),
-            "error",
-            F.col("error").isNull().alias("is_success"),
-            F.when(F.col("error").isNull(), F.coalesce("content_hash", F.lit(hashlib.sha256(b"").hexdigest()))).alias(
-                "content_hash"
-            ),
-            F.when(F.col("error").isNull(), F.coalesce("line_count", F.lit(0))).cast("bigint").alias("line_count"),
-            F.when(F.col("error").isNull(), F.coalesce("body_bytes", F.lit(0))).cast("bigint").alias("body_bytes"),
-        )
+    return snapshot_rows(records.join(body_digests(lines_of(feed_lines, ok_ids)), "fetch_id", "left"))
+
+
+def snapshot_rows(records: DataFrame) -> DataFrame:
+    """Fetch records with their bodies' digests, as rows of the snapshot table."""
+    return records.select(
+        "fetch_id",
+        "source_name",
+        "url",
+        "fetched_at",
+        F.col("http_status").cast("int").alias("http_status"),
+        "error",
+        F.col("error").isNull().alias("is_success"),
+        "content_hash",
+        F.col("line_count").cast("bigint").alias("line_count"),
+        F.col("body_bytes").cast("bigint").alias("body_bytes"),
     )
 
 
@@ -191,18 +191,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+SNAPSHOT_KEY = ["fetch_id", "source_name", "fetched_at"]
+
+
+def append_snapshots(rows: DataFrame, path: str) -> None:
+    """Add rows to the snapshot table at ``path``, but for fetches that it has."""
+    spark = rows.sparkSession
+    if path_exists(spark, os.path.join(path, "_SUCCESS")):
+        rows = rows.join(spark.read.parquet(path).select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def update_snapshots(feed_fetches: DataFrame, feed_lines: DataFrame, path: str) -> DataFrame:
     """Append the fetches missing from the snapshot table at ``path``; return the rows of all given ones.
 
-    Only the bodies of new fetches are read and hashed, so a rerun appends nothing.  Two runs that
-    append the same fetch at once leave two equal rows, which count as one.
+    Only the bodies of new fetches are read and hashed, so a rerun appends nothing.  A success whose
+    body has yet to land is returned without a hash and not stored, so a later run looks again.  Two
+    runs that append the same fetch at once leave two equal rows, which count as one.
     """
     spark = feed_fetches.sparkSession
-    key = ["fetch_id", "source_name", "fetched_at"]
     records = fetch_records(feed_fetches)
     stored = path_exists(spark, os.path.join(path, "_SUCCESS"))
-    new = records.join(spark.read.parquet(path).select(*key), key, "left_anti") if stored else records
+    new = records.join(spark.read.parquet(path).select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti") if stored else records
     if not stored or not new.isEmpty():
-        ingest_snapshots(new, feed_lines).write.mode("append").parquet(path)
+        ingest_snapshots(new, feed_lines).filter("not is_success or content_hash is not null").write.mode("append").parquet(path)
     table = spark.read.parquet(path)
-    return table.join(records.select(*key), key, "left_semi").select(*table.columns).dropDuplicates(["fetch_id"])
+    known = table.join(records.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi").select(*table.columns).dropDuplicates(["fetch_id"])
+    nothing = {"content_hash": F.lit(None).cast("string"), "line_count": F.lit(None), "body_bytes": F.lit(None)}
+    return known.unionByName(snapshot_rows(records.join(known, "fetch_id", "left_anti").withColumns(nothing)))

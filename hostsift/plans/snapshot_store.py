@@ -29,6 +29,6 @@ def stored_snapshots(spark: SparkSession, folder: str, out_root: str | None = No
 
 
 def stored_fetches(spark: SparkSession, folder: str, as_of=None, out_root: str | None = None) -> DataFrame:
-    """Distinct successful fetches (as of a time) with their stored content hash."""
-    stored = snapshots.successful(stored_snapshots(spark, folder, out_root), as_of)
+    """Distinct successful fetches (as of a time) whose body has landed, with its stored content hash."""
+    stored = snapshots.successful(stored_snapshots(spark, folder, out_root), as_of).filter("content_hash is not null")
     return stored.select("fetch_id", "source_name", "url", "fetched_at", "content_hash", F.col("body_bytes"))

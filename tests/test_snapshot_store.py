@@ -37,6 +37,18 @@ def test_known_bodies_are_not_hashed_again(spark, sf0001, tmp_path, monkeypatch)
     assert spark.read.parquet(path).count() == len(whole)
 
 
+def test_body_that_lands_after_its_record(spark, sf0001, tmp_path):
+    t, path = Tables(spark, sf0001), str(tmp_path / "snapshots")
+    want = {r.fetch_id: r.content_hash for r in snapshots.ingest_snapshots(t.feed_fetches, t.feed_lines).collect()}
+    late = max(i for i, digest in want.items() if digest)
+    before = {r.fetch_id: r for r in snapshots.update_snapshots(t.feed_fetches, t.feed_lines.filter(f"fetch_id != {late}"), path).collect()}
+    assert before[late].is_success and before[late].content_hash is None and before[late].line_count is None
+    assert {i: r.content_hash for i, r in before.items() if i != late} == {i: h for i, h in want.items() if i != late}
+    after = snapshots.update_snapshots(t.feed_fetches, t.feed_lines, path)
+    assert {r.fetch_id: r.content_hash for r in after.collect()} == want
+    assert spark.read.parquet(path).count() == len(want)
+
+
 def test_jobs_write_their_tables(spark, sf0001, out):
     merged = spark_rows(state_reports.merge_source_state(spark, sf0001).drop("metadata"))
     assert spark_rows(_written(spark, out, "merge-*/source_state").drop("metadata")) == merged
