@@ -14,6 +14,7 @@ from hostsift.functions.time import ts_lit
 from hostsift.operators import history, snapshots, state
 from hostsift.plans import jobs
 from hostsift.plans.snapshot_store import stored_fetches, stored_snapshots
+from hostsift.sources import fetch
 from hostsift.sources.catalog import catalog_duplicates as _catalog_duplicates
 from hostsift.sources.catalog import catalog_from_sources
 from hostsift.sources.tables import Tables
@@ -205,8 +206,5 @@ def expire_snapshots(spark: SparkSession, folder: str, cutoff=EXPIRE_BEFORE) ->
 
 
 def fetch_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Download every catalog url once (30 s timeout, no retry); one record per attempt."""
-    from hostsift.sources.fetch import fetch_feeds as _fetch
-
-    catalog = catalog_from_sources(Tables(spark, folder).feed_sources)
-    return _fetch(catalog).drop("content")
+    """Download every catalog url once (30 s timeout, no retry) into a new folder; one record per attempt."""
+    return fetch.fetch_feeds(catalog_from_sources(Tables(spark, folder).feed_sources), jobs.new_run_folder(spark, "fetch"))
