@@ -17,7 +17,6 @@ row per feed.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hostsift.operators.joins import broadcast_if_small
-from hostsift.streaming.runner import FETCH_SCHEMA
+from hostsift.streaming.runner import FETCH_SCHEMA, append_available
 
 HASHED_FETCH_SCHEMA = FETCH_SCHEMA + ", content_hash string"
 
@@ -132,21 +131,14 @@ def state_updates(hashed_fetches: DataFrame, stored_state: DataFrame) -> DataFra
     )
 
 
-def run_tracking(hashed_fetches: DataFrame, stored_state: DataFrame, out: str, checkpoint: str, name: str = "keyed-track") -> None:
-    """Process every record available now into Parquet updates under ``out``, then stop."""
-    q = (
-        state_updates(hashed_fetches, stored_state)
-        .writeStream.queryName(name)
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", os.path.join(checkpoint, name))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(f"stream {name} failed: {q.exception()}")
+def with_stored_hashes(fetches: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Fetch records that lack their body's hash, with the one in the (static) snapshot table."""
+    return fetches.join(snapshots.select("fetch_id", "content_hash"), "fetch_id", "left")
+
+
+def run_tracking(hashed_fetches: DataFrame, stored_state: DataFrame, root: str) -> None:
+    """Append the updates of every record available now to ``root/updates``, then stop."""
+    append_available(state_updates(hashed_fetches, stored_state), root, "updates")
 
 
 def current_state(updates: DataFrame, stored_state: DataFrame) -> DataFrame:

@@ -1,97 +1,10 @@
-"""Keep per-feed state current from an unbounded stream of fetch records.
-
-Each micro-batch: drop records whose fetch id was already seen (redeliveries), mark late
-successes (at or before the last applied (fetched_at, fetch_id) of their feed, in arrival
-order), hash the bodies of the remaining successes, and fold them into the state exactly as the
-batch state merge does.  Failures change nothing.  The updated rows of the batch are written as
-the batch's output; the full state and the seen-id set are new table versions.
-"""
+"""Which records of a micro-batch are new, for jobs that keep their state in versioned tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from hostsift.operators import snapshots, state
-from hostsift.streaming.store import StateStore
-
-TRACK_COLUMNS = [
-    "source_name",
-    "url",
-    "content_hash",
-    "last_fetch_at",
-    "last_changed_at",
-    "fetch_count",
-    "change_count",
-    "late_ignored",
-]
-
-
-def initial_state(parsed_state: DataFrame) -> DataFrame:
-    return parsed_state.select(
-        *state.STATE_COLUMNS,
-        F.lit(None).cast("struct<fetched_at:timestamp,fetch_id:bigint>").alias("last_key"),
-        F.lit(0).cast("bigint").alias("late_ignored"),
-    )
+from pyspark.sql import DataFrame
 
 
 def new_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Records of the batch whose fetch id was never seen before (one copy each)."""
     return batch.dropDuplicates(["fetch_id"]).join(seen, "fetch_id", "left_anti")
-
-
-def mark_late(records: DataFrame, current: DataFrame) -> DataFrame:
-    """Successful records with ``late``: at or before the last applied key of their feed."""
-    ok = records.filter(F.col("error").isNull()).withColumn("key", F.struct("fetched_at", "fetch_id"))
-    before = Window.partitionBy("source_name").orderBy("recorded_at", "fetch_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    last = current.select("source_name", "last_key")
-    marked = ok.join(last, "source_name", "left").withColumn("prev_max", F.max("key").over(before))
-    applied_before = F.greatest("prev_max", "last_key")
-    return marked.withColumn("late", F.coalesce(F.col("key") <= applied_before, F.lit(False)))
-
-
-def track_batch(batch: DataFrame, batch_id: int, store: StateStore, feed_lines: DataFrame, start_state: DataFrame) -> dict:
-    spark = batch.sparkSession
-    seen = store.read("seen", "fetch_id bigint")
-    current = store.read("state")
-    if current is None:
-        current = initial_state(start_state)
-    recs = new_records(batch, seen).cache()
-    marked = mark_late(recs, current).cache()
-    applied = marked.filter(~F.col("late")).select("fetch_id", "source_name", "url", "fetched_at")
-    digests = snapshots.body_digests(snapshots.lines_of(feed_lines, applied.select("fetch_id")))
-    hashed = applied.join(digests.select("fetch_id", "content_hash"), "fetch_id", "left").withColumn(
-        "content_hash", F.coalesce("content_hash", F.sha2(F.lit(""), 256))
-    )
-    merged = state.merge_source_state(current.select(*state.STATE_COLUMNS), hashed)
-    per_feed = marked.groupBy("source_name").agg(
-        F.max(F.when(~F.col("late"), F.col("key"))).alias("new_key"),
-        F.count_if("late").alias("new_late"),
-    )
-    prev = current.select("source_name", "last_key", "late_ignored")
-    full = merged.join(prev, "source_name", "left").join(per_feed, "source_name", "left").select(
-        *state.STATE_COLUMNS,
-        F.greatest("last_key", "new_key").alias("last_key"),
-        (F.coalesce("late_ignored", F.lit(0)) + F.coalesce("new_late", F.lit(0))).cast("bigint").alias("late_ignored"),
-    )
-    paths = {
-        "state": store.new_path("state", batch_id),
-        "seen": store.new_path("seen", batch_id),
-        "updates": store.new_path("updates", batch_id),
-    }
-    full.write.parquet(paths["state"])
-    seen.unionByName(recs.select("fetch_id")).write.parquet(paths["seen"])
-    touched = recs.select("source_name").distinct()
-    spark.read.parquet(paths["state"]).join(touched, "source_name", "left_semi").select(*TRACK_COLUMNS).write.parquet(
-        paths["updates"]
-    )
-    recs.unpersist()
-    marked.unpersist()
-    return paths
-
-
-def tracked_state(store: StateStore) -> DataFrame:
-    """The current tracked state (columns TRACK_COLUMNS)."""
-    return store.read("state").select(*TRACK_COLUMNS)

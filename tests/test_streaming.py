@@ -7,10 +7,11 @@ import hashlib
 import os
 import tempfile
 
+import pytest
+
 from hostsift.operators import state
-from hostsift.streaming import records, track
-from hostsift.streaming.runner import FETCH_SCHEMA, fetch_stream, run_available
-from hostsift.streaming.store import StateStore
+from hostsift.streaming import alerts, keyed, records
+from hostsift.streaming.runner import FETCH_SCHEMA, fetch_stream
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 
@@ -53,15 +54,22 @@ def _start_state(spark):
     return df
 
 
-def _track(spark, slices_runs):
+def _track(spark, slices_runs, hashed=False):
+    """Tracked state after the slices; with ``hashed`` the records carry their hashes, else they are looked up."""
     root = tempfile.mkdtemp(prefix="hostsift-stream-", dir="/tmp")
-    landing, store = os.path.join(root, "landing"), StateStore(spark, os.path.join(root, "state"))
-    lines, start = _lines(spark), _start_state(spark)
+    landing, start = os.path.join(root, "landing"), _start_state(spark)
+    known = spark.createDataFrame([(i, _digest(i)) for i in BODIES], "fetch_id bigint, content_hash string")
     for slices in slices_runs:  # each run is a restart of the same query
-        _land(spark, landing, slices)
-        run_available(fetch_stream(spark, landing), store,
-                      lambda b, i, s: track.track_batch(b, i, s, lines, start), os.path.join(root, "ckpt"), "track")
-    return {r.source_name: r for r in track.tracked_state(store).collect()}
+        if hashed:
+            for s in slices:
+                rows = [(*r, None if r[6] else _digest(r[0])) for r in s]
+                spark.createDataFrame(rows, keyed.HASHED_FETCH_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+            stream = fetch_stream(spark, landing, schema=keyed.HASHED_FETCH_SCHEMA)
+        else:
+            _land(spark, landing, slices)
+            stream = keyed.with_stored_hashes(fetch_stream(spark, landing), known)
+        keyed.run_tracking(stream, start, root)
+    return {r.source_name: r for r in keyed.current_state(spark.read.parquet(os.path.join(root, "updates")), start).collect()}
 
 
 def test_track_applies_in_order_and_ignores_late_and_redelivered(spark):
@@ -95,46 +103,44 @@ def test_track_equals_batch_merge_without_late_records(spark):
             m.content_hash, m.fetch_count, m.change_count, m.last_fetch_at, m.last_changed_at)
 
 
-def test_record_streams(spark):
+@pytest.mark.parametrize("runs", [[SLICES], [SLICES[:1], SLICES[1:]]])
+def test_record_streams(spark, runs):
     root = tempfile.mkdtemp(prefix="hostsift-stream-", dir="/tmp")
     landing = os.path.join(root, "landing")
-    _land(spark, landing, SLICES)
-    out = {}
-    for name, fn in (("dedup", records.dedup_batch), ("order", records.out_of_order_batch)):
-        store = StateStore(spark, os.path.join(root, name))
-        run_available(fetch_stream(spark, landing), store, fn, os.path.join(root, "ckpt"), name)
-        out[name] = store
-    dedup = {r.fetch_id: r.deliveries for r in records.deduplicated_records(out["dedup"]).collect()}
+    for slices in runs:
+        _land(spark, landing, slices)
+        for run in (records.run_dedup, records.run_hourly, records.run_out_of_order):
+            run(fetch_stream(spark, landing), root)
+    dedup = {r.fetch_id: r.deliveries for r in records.deduplicated_records(spark, root).collect()}
     assert dedup == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1, 7: 1}
-    late = [r.fetch_id for r in records.out_of_order(out["order"]).collect()]
-    assert late == [4]
-
+    assert spark.read.parquet(os.path.join(root, "records")).count() == 7
+    assert [r.fetch_id for r in records.out_of_order(spark, root).collect()] == [4]
+    hours = {r.hour_start: tuple(r)[1:] for r in records.hourly_health(spark, root).collect()}
+    hour = [(T0 + dt.timedelta(hours=h)).replace(tzinfo=None) for h in range(14)]
+    assert hours == {hour[h]: (1, int(h == 9), 1) for h in (0, 2, 4, 6, 8, 9, 13)}
 
-def _keyed(spark, slices_runs):
-    from hostsift.streaming import keyed
 
-    root = tempfile.mkdtemp(prefix="hostsift-keyed-", dir="/tmp")
-    landing, out = os.path.join(root, "landing"), os.path.join(root, "updates")
-    start = _start_state(spark)
-    for slices in slices_runs:  # each run is a restart of the same query
-        for s in slices:
-            hashed = [(*r, None if r[6] else _digest(r[0])) for r in s]
-            spark.createDataFrame(hashed, keyed.HASHED_FETCH_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        stream = spark.readStream.schema(keyed.HASHED_FETCH_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-        keyed.run_tracking(stream, start, out, os.path.join(root, "ckpt"))
-    current = keyed.current_state(spark.read.parquet(out), start)
-    return {r.source_name: tuple(r) for r in current.collect()}
+def test_alerts_are_sent_once(spark):
+    catalog = spark.createDataFrame([("alpha",), ("beta",)], "source_name string")
+    rules = spark.createDataFrame([("y.org", False)], "rule_domain string, is_wildcard boolean")
+    want = {("a.com", 1), ("b.com", 1), ("c.com", 4), ("x.org", 3)}
+    for runs in ([SLICES], [[sum(SLICES, [])]], [SLICES[:1], SLICES[1:]], [SLICES[:2], [SLICES[0]], SLICES[2:]]):
+        root = tempfile.mkdtemp(prefix="hostsift-alerts-", dir="/tmp")
+        landing = os.path.join(root, "landing")
+        for slices in runs:
+            _land(spark, landing, slices)
+            alerts.run_alerts(fetch_stream(spark, landing), catalog, _lines(spark), rules, root)
+        got = alerts.alerts(spark, root).collect()
+        assert sorted((r.domain, r.fetch_id) for r in got) == sorted(want)
 
 
-def test_keyed_state_tracking_equals_batch_tracking(spark):
-    want = {k: tuple(v[c] for c in track.TRACK_COLUMNS) for k, v in _track(spark, [SLICES]).items()}
-    assert _keyed(spark, [SLICES]) == want
-    assert _keyed(spark, [SLICES[:1], SLICES[1:]]) == want
+def test_records_with_hashes_track_the_same_state(spark):
+    want = _track(spark, [SLICES])
+    assert _track(spark, [SLICES], hashed=True) == want
+    assert _track(spark, [SLICES[:1], SLICES[1:]], hashed=True) == want
 
 
 def test_keyed_state_keeps_unknown_stored_dates(spark):
-    from hostsift.streaming import keyed
-
     root = tempfile.mkdtemp(prefix="hostsift-keyed-", dir="/tmp")
     landing, out = os.path.join(root, "landing"), os.path.join(root, "updates")
     stored = spark.createDataFrame(
@@ -147,7 +153,7 @@ def test_keyed_state_keeps_unknown_stored_dates(spark):
     rows = [(*_rec(1, "alpha", 3, 4), _digest(1)), (*_rec(9, "gamma", 5, 6, error="timeout"), None)]
     spark.createDataFrame(rows, keyed.HASHED_FETCH_SCHEMA).write.parquet(landing)
     stream = spark.readStream.schema(keyed.HASHED_FETCH_SCHEMA).parquet(landing)
-    keyed.run_tracking(stream, start, out, os.path.join(root, "ckpt"))
+    keyed.run_tracking(stream, start, root)
     got = {r.source_name: r for r in keyed.current_state(spark.read.parquet(out), start).collect()}
     a, g = got["alpha"], got["gamma"]
     assert (a.fetch_count, a.change_count, a.last_changed_at) == (5, 2, None)
