@@ -10,9 +10,10 @@ hashes, and uses every pair of one half key from each as the key of one table: 3
 serve 64 tables of four hashes each, where separate tables would need 256.  At similarity 0.8 a
 pair shares no table with probability 6e-4, at 0.85 7e-5, at 0.9 3e-6.
 
-Within a table entry a few members are first compared with all others, so copies collapse into one
-group after a few comparisons each instead of meeting in pairs.  What then still spans two groups
-is compared in blocks, by a 512-bit parity sketch of each set: the bits in which two sketches differ
+Within a table entry one member, later a few, are first compared with all others, so copies collapse
+into one group after a few comparisons each instead of meeting in pairs.  The first such centre is the
+member that shares most entries with others: the text that near copies were made from shares more with
+each of them than they do with each other.  What then still spans two groups is compared in blocks, by a 2,048-bit parity sketch of each set: the bits in which two sketches differ
 never outnumber the elements in which the sets differ, so pairs ruled out by them are no links.
 The others, each reported by one entry only, are confirmed.  No comparison that could add a link
 between two groups is sampled or capped.
@@ -37,10 +38,10 @@ from hostsift.operators.joins import broadcast_if_small
 WIDTH = 5
 BANDS = 8
 ROWS = 2
-CENTRES = 4  # members of an entry that a round compares with all others
+CENTRES = 4  # members of an entry that a round after the first compares with all others
 ROUNDS = 2
 BLOCK = 2048  # members of an entry that one comparison block holds of either side
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 _CHUNK = 1 << 15
 
 
@@ -227,7 +228,7 @@ def _texts_of(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
 def _centre_pairs(members: DataFrame, texts: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of each entry's centres with its members of other groups, if sketches allow a link."""
     # The same priorities in all entries, so that a group meets the same few centres everywhere.
-    ranks = [F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(CENTRES)]
+    ranks = [F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(CENTRES)] if turn else [-F.col("met")]
     least = [F.min(F.struct(r.alias("r"), "node", "label")) for r in ranks]
     groups = members.groupBy("entry").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.array(*least).alias("centres"))
     met = members.join(groups.filter("lo != hi"), "entry").select("node", "label", F.explode("centres").alias("c")).filter("label != c.label")
@@ -280,8 +281,10 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     entries = first.select("node", "i", "x", F.posexplode("rest").alias("j", "y")).select(
         F.xxhash64("i", "x", "j", "y").alias("entry"), (F.col("i") * BANDS + F.col("j")).alias("slot"), "node"
     )
-    shared = entries.groupBy("entry").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo != hi").select("entry")
-    members = entries.join(shared, "entry").withColumn("label", F.col("node")).checkpoint()
+    shared = entries.groupBy("entry").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count("*").alias("n"))
+    members = entries.join(shared.filter("lo != hi").select("entry", "n"), "entry").checkpoint()
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    members = members.drop("n").join(met, "node").withColumn("label", F.col("node")).checkpoint()
 
     labels = None
     for turn in range(ROUNDS + 1):
@@ -293,7 +296,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             # Earlier links are all in the labels: each node's link to its label says the same.
             earlier = None if labels is None else labels.filter("node != label").select(F.col("node").alias("a"), F.col("label").alias("b"))
             labels = components(found if earlier is None else found.union(earlier))
-            members = members.drop("label").join(labels, "node", "left").select("entry", "slot", "node", F.coalesce("label", "node").alias("label"))
+            members = members.drop("label").join(labels, "node", "left").select("entry", "slot", "node", "met", F.coalesce("label", "node").alias("label"))
 
     out = marked.select("doc_id", "node", "n_shingles")
     group = F.col("node")
