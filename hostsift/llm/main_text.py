@@ -40,9 +40,12 @@ BOILERPLATE = frozenset(
 BOILERPLATE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|sponsor\w*|subscribe|toolbar|widget|"
+    r"social(?:$|[\s_-](?:bar|buttons?|follow|icons?|links?|media|share|sharing|widget)))(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names such as has-sidebar or no-comments describe a layout, not what the element holds.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without|hide|show)[_-][^\s]*", re.IGNORECASE)
 CONTENT = frozenset(("article", "main"))
 # Elements whose end tag may be left out: an opening tag of the second kind closes an open first.
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -54,8 +57,9 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # element, boilerplate, content
+        self.open: list[tuple[str, int, bool]] = []  # element, boilerplate (1 by its name only, 2 by its kind), content
         self.skipped = self.inside = self.linked = 0
+        self.marked = False
         self.lines: list[tuple[str, int, int, bool]] = []
         self.text: list[str] = []
         self.plain = 0
@@ -69,7 +73,7 @@ class _Lines(HTMLParser):
 
     def _pop(self) -> None:
         tag, skipped, content = self.open.pop()
-        self.skipped -= skipped
+        self.skipped -= skipped > 0
         self.inside -= content
         self.linked -= tag == "a"
 
@@ -86,11 +90,16 @@ class _Lines(HTMLParser):
             return
         named = dict(attrs)
         role = (named.get("role") or "").lower()
-        names = f"{named.get('class') or ''} {named.get('id') or ''}"
+        names = LAYOUT_NAMES.sub("", f"{named.get('class') or ''} {named.get('id') or ''}")
         content = tag in CONTENT or role in CONTENT
-        skipped = tag in BOILERPLATE or role in BOILERPLATE_ROLES or (tag not in ("html", "body") and bool(BOILERPLATE_NAMES.search(names)))
+        skipped = 2 * (tag in BOILERPLATE or role in BOILERPLATE_ROLES) or int(tag not in ("html", "body") and bool(BOILERPLATE_NAMES.search(names)))
+        if content and not skipped and not self.marked and all(kind < 2 for _, kind, _ in self.open):
+            # What holds the page's first marked content is no boilerplate, whatever its name.
+            self.open = [(name, 0, inside) for name, _, inside in self.open]
+            self.skipped = 0
+        self.marked |= content and not skipped and not self.skipped
         self.open.append((tag, skipped, content))
-        self.skipped += skipped
+        self.skipped += skipped > 0
         self.inside += content
         self.linked += tag == "a"
 
@@ -141,6 +150,10 @@ def main_text(html: str) -> str:
     if len(lines) < 2:
         return " ".join(line for line, *_ in lines)
     chosen = _content_lines(np.array([plain / max(1, tags) for _, plain, tags, _ in lines]))
+    if not any(inside for *_, inside in lines):
+        # Nothing is marked: headings and short paragraphs go with the prose that no link list parts them from.
+        stretch = np.cumsum([2 * plain < len(line) for line, plain, *_ in lines])
+        chosen |= np.isin(stretch, stretch[chosen]) & np.array([2 * plain >= len(line) for line, plain, *_ in lines])
     return " ".join(line for (line, *_, inside), good in zip(lines, chosen) if good or inside) or " ".join(line for line, *_ in lines)
 
 

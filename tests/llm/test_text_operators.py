@@ -242,6 +242,35 @@ def test_main_text():
     assert main_text.main_text("") == "" and main_text.main_text("<![x[ <p>a <") is not None
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "layout no-sidebar", "has-comments", "social-post", "post-with-widget sidebar"])
+def test_main_text_inside_wrappers(name):
+    """Wrappers named after a layout, or wrongly, don't hide the article; comments in articles of their own stay out."""
+    body = "<h1>Title</h1><p>Short.</p><p>" + "A sentence of the article. " * 5 + "</p>"
+    comments = "<div id=comments><article class=reply><p>First comment, and quite a long one at that.</p></article></div>"
+    page = f"<body><nav>Menu</nav><div class='{name}'><article>{body}</article><div class=sidebar>Aside</div></div>{comments}</body>"
+    assert main_text.main_text(page) == ("Title Short. " + "A sentence of the article. " * 5).strip()
+
+
+def test_main_text_keeps_short_paragraphs_of_unmarked_pages():
+    links = "<ul>" + "<li><a href=x>Link to a page</a></li>" * 9 + "</ul>"
+    short = ["A heading", "Yes.", "No.", "It is so.", "Why not?"]
+    prose = ("A long sentence of the text itself. " * 6).strip()
+    page = f"<body>{links}<div><h1>{short[0]}</h1>{''.join(f'<p>{p}</p>' for p in short[1:])}{f'<p>{prose}</p>' * 4}<p>The end.</p></div>{links}</body>"
+    assert main_text.main_text(page) == " ".join([*short, *[prose] * 4, "The end."])
+
+
+def test_main_text_of_odd_rows(spark, tmp_path):
+    long = "word " * 300_000
+    rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>One</p>"), (3, "u", "<p>One</p>"), (None, "u", f"<article>{long}</article>")]
+    pages = spark.createDataFrame([(*r, "kept out") for r in rows], "page_id long, url string, html string, text string")
+    for name, table in (("some", pages), ("none", pages.limit(0))):
+        table.write.parquet(f"{tmp_path}/{name}/pages.parquet")
+    got = main_text.page_main_texts(spark, f"{tmp_path}/some").collect()
+    want = [(1, "u", "", 0), (2, None, "", 0), (3, "u", "One", 3), (3, "u", "One", 3), (None, "u", long.strip(), len(long) - 1)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+    assert main_text.page_main_texts(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_language_model(docs, none):
     got = language_model.score_documents(docs).collect()
     assert len(got) == docs.count()
