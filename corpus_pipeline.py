@@ -6,7 +6,10 @@
 4. ``source_mix`` takes documents until each source has its target share; ``copies`` says how often
    each one is taken.
 
-Every stage takes ``(spark, docs, tables_folder)``.  All but the last return the columns of ``docs``.
+Every stage takes ``(spark, docs, tables_folder)``.  All but the last return the columns of ``docs``; the
+last replaces a column named ``copies``.  Documents with a null or empty text pass the first three stages
+and are left out of the mix, which counts words.  Repeated rows count as near copies of each other, and
+an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostsift.llm import decontaminate, mixing, near_duplicates, toxicity
 from hostsift.llm.text import ensure_checkpoint_dir, read_table
@@ -32,7 +36,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def take_source_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return mixing.mix_sources(docs).filter("copies > 0").select(*docs.columns, "copies")
+    kept = [name for name in docs.columns if name != "copies"]
+    rows = docs.select("doc_id", "text", "source", F.struct(*kept).alias("row"))
+    return mixing.mix_sources(rows).filter("copies > 0").select("row.*", "copies")
 
 
 STAGES = [

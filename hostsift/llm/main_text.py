@@ -9,7 +9,8 @@ Each remaining line has a text-to-tag ratio: its characters outside links divide
 The ratios are smoothed with a Gaussian, and lines above a threshold between the low and the
 high values (found by two-means clustering) form the content region.  Where the page marks content
 (``article``, ``main`` or an equal role), the region is completed by the lines of that element, such
-as headings and short paragraphs; a page may mark only a part, so text outside it stays.  Where
+as headings and short paragraphs; a page may mark only a part, so text outside it stays.  Where it
+marks none, the region is completed by the lines of plain text that no link list parts from it.  Where
 nothing is selected, the region is all lines that are not boilerplate.
 
 Lines are trimmed, inner white space becomes one space, and they are joined in page order by one
