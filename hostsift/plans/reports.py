@@ -177,6 +177,14 @@ def feed_redundancy(spark: SparkSession, folder: str, min_others: int = 2) -> Da
     )
 
 
+def query_log(spark: SparkSession, folder: str) -> DataFrame:
+    """(domain, client) per query of the log that the observation files stand for."""
+    fields = F.split("line", "\t")
+    name = F.translate(fields[0], string.ascii_uppercase, string.ascii_lowercase)
+    log = Tables(spark, folder).observation_files.filter(F.size(fields) == 3)
+    return log.select(name.alias("domain"), F.col("file_id").alias("client"))
+
+
 def feed_traffic_value(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalog feed: the DNS queries it blocks, those no other feed blocks, and their clients.
 
@@ -185,10 +193,7 @@ def feed_traffic_value(spark: SparkSession, folder: str) -> DataFrame:
     meet the feeds that list the name, at most one row per feed.
     """
     c = _c(spark, folder)
-    fields = F.split("line", "\t")
-    name = F.translate(fields[0], string.ascii_uppercase, string.ascii_lowercase)
-    log = Tables(spark, folder).observation_files.filter(F.size(fields) == 3)
-    asked = log.groupBy(name.alias("domain"), F.col("file_id").alias("client")).agg(F.count("*").alias("n"))
+    asked = query_log(spark, folder).groupBy("domain", "client").agg(F.count("*").alias("n"))
     listed = c.observations.groupBy("domain").agg(F.collect_set("source_id").alias("feeds"))
     blocking = allow.flag_allowlisted(listed, c.rules).filter(~F.col("allowlisted")).select("domain", "feeds")
     hits = blocking.join(asked, "domain").select("client", "n", (F.size("feeds") == 1).alias("sole"), F.explode("feeds").alias("source_id"))
