@@ -101,3 +101,24 @@ def rule_change_impact(membership: DataFrame, current_rules: DataFrame, proposed
         "domain",
         F.when(F.col("allowlisted"), F.lit("removed")).otherwise(F.lit("restored")).alias("change"),
     )
+
+
+def draft_impacts(membership: DataFrame, current_rules: DataFrame, draft_rules: DataFrame, drafts: DataFrame) -> DataFrame:
+    """:func:`rule_change_impact` for many proposed allowlists at once: (draft_id, tier, domain, change).
+
+    ``draft_rules`` are rules with their ``draft_id``; ``drafts`` lists all ids, also of drafts without rules.
+    Only domains that some allowlist matches go further than the first join.
+    """
+    domains = membership.select("domain", "in_general")
+    hits = rule_matches(domains, draft_rules).select("draft_id", "domain", "in_general").distinct()
+    blocked = rule_matches(domains, current_rules).select("domain", "in_general").distinct()
+    every = F.array(*[F.lit(r.draft_id) for r in drafts.select("draft_id").distinct().collect()]).cast("array<bigint>")
+    now = blocked.select(F.explode(every).alias("draft_id"), "domain", "in_general", F.lit(True).alias("now"))
+    both = now.join(hits.withColumn("then", F.lit(True)), ["draft_id", "domain", "in_general"], "full_outer")
+    tiers = F.when(F.col("in_general"), F.array(F.lit("all"), F.lit("general"))).otherwise(F.array(F.lit("all")))
+    return both.filter("now is null or then is null").select(
+        "draft_id",
+        F.explode(tiers).alias("tier"),
+        "domain",
+        F.when(F.col("now").isNull(), F.lit("removed")).otherwise(F.lit("restored")).alias("change"),
+    )

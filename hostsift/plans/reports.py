@@ -19,7 +19,7 @@ from hostsift.operators.joins import broadcast_if_small
 from hostsift.operators.ranking import sorted_positions
 from hostsift.plans import export, jobs
 from hostsift.plans.compile import Compilation
-from hostsift.sources.allowlist import parse_allowlist
+from hostsift.sources.allowlist import parse_allowlist, rule_lines
 from hostsift.sources.tables import Tables
 
 
@@ -264,6 +264,13 @@ def allowlist_candidates(spark: SparkSession, folder: str, min_subdomains: int =
     )
 
 
+def allowlist_draft_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per proposed allowlist and tier: the domains it would remove, or restore, against the stored one."""
+    c, drafts = _c(spark, folder), Tables(spark, folder).allowlist_drafts
+    proposed = rule_lines(drafts.select("draft_id", "line")).distinct()
+    return allow.draft_impacts(c.membership, c.rules, proposed, drafts)
+
+
 def allowlist_change_impact(spark: SparkSession, folder: str, proposed_lines: DataFrame) -> DataFrame:
     """What an allowlist edit would do to the published tiers, before it is applied.
 

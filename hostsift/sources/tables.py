@@ -6,6 +6,7 @@ The tables:
 * ``feed_fetches``: one record per fetch attempt; redelivered records are identical copies;
 * ``feed_lines``: every stored body, one row per line (``fetch_id``, ``line_no``, ``line``);
 * ``allowlist_lines``: the raw allowlist file, one row per line;
+* ``allowlist_drafts``: proposed allowlist files, one row per line with its ``draft_id``;
 * ``source_state``: per-feed state stored before the current span;
 * ``observation_files``: pre-annotated tab-separated observation files, line by line;
 * ``catalog_drafts``: catalog files as submitted, whole JSON text per row;
@@ -23,6 +24,7 @@ TABLES = (
     "feed_fetches",
     "feed_lines",
     "allowlist_lines",
+    "allowlist_drafts",
     "source_state",
     "observation_files",
     "catalog_drafts",

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from hostsift.operators import allowlist as allow
 from hostsift.plans import reports
 from hostsift.plans.compile import Compilation
 from hostsift.sources.allowlist import parse_allowlist
+from hostsift.sources.tables import Tables
+from tests.conftest import scale_dir
 
 
 def _rules(spark, lines):
@@ -46,3 +49,17 @@ def test_equals_diff_of_two_compiles(spark, sf001):
     want = sorted(tuple(r) for r in removed.unionByName(restored).collect())
     assert got == want
     assert {g[2] for g in got} == {"removed", "restored"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stored_drafts_equal_single_edits(spark, scale):
+    folder = scale_dir(scale)
+    drafts = Tables(spark, folder).allowlist_drafts
+    got = {}
+    for r in reports.allowlist_draft_impact(spark, folder).collect():
+        got.setdefault(r.draft_id, []).append(tuple(r)[1:])
+    ids = sorted({r.draft_id for r in drafts.collect()})
+    assert set(got) <= set(ids) and len(got) > 1
+    for i in ids[:2] + ids[-2:]:
+        one = reports.allowlist_change_impact(spark, folder, drafts.filter(f"draft_id = {i}").select("line"))
+        assert sorted(got.get(i, [])) == sorted(map(tuple, one.select("tier", "domain", "change").collect()))
