@@ -11,7 +11,7 @@ likelier, quotation marks around the word or a reporting word before it make quo
 A logistic curve over a document's total and its density per word gives the score.
 
 Labels are used from documents outside the held-out fold only, at most ``SAMPLE`` of them, taken by
-a hash of their id.  Null and empty texts score like texts without hits.  Without both labels in
+a hash of their id; the lexicon and the clean words are no larger than that sample's vocabulary.  Null and empty texts score like texts without hits.  Without both labels in
 the sample there is nothing to learn and every text scores 0.
 """
 
@@ -32,7 +32,6 @@ from hostsift.llm.text import in_fold, read_table
 SAMPLE = 20_000
 HELD_OUT = (3, 1)
 LEAST_SCORE = 0.7
-LEXICON_SIZE = 2_000
 WINDOW = 8
 STEMS = range(3, 13)
 FUZZY_LENGTH = 5
@@ -109,7 +108,7 @@ class LexiconAutomaton:
                 continue
             if not edits:
                 best = max(best, self.weights[entry])
-            elif len(entry) >= FUZZY_LENGTH and word[0] == entry[0] and word not in self.clean:
+            elif len(entry) >= FUZZY_LENGTH and word not in self.clean:
                 best = max(best, FUZZY_WEIGHT * self.weights[entry])
         return best
 
@@ -180,7 +179,7 @@ def _lexicon(sample: DataFrame) -> tuple[dict[str, float], frozenset[str]]:
     gain = F.col("places_1") * F.log(part / share) + F.when(part < 1, F.col("places_0") * F.log((1 - part) / (1 - share))).otherwise(0.0)
     lift = (F.col("places_1") + 0.1) / share / ((F.col("places_0") + 0.5) / (1 - share))
     good = terms.filter((F.col("docs_1") >= 3) & (lift >= 8)).select("term", gain.alias("gain"), F.log(lift).alias("lift"))
-    top = good.filter("gain >= 10").orderBy(F.desc("gain"), F.desc(F.length("term")), "term").limit(LEXICON_SIZE).collect()
+    top = good.filter("gain >= 10").orderBy(F.desc("gain"), F.desc(F.length("term")), "term").collect()
     chosen: dict[str, float] = {}
     taken: set[str] = set()
     for row in top:  # of a word and its beginnings, keep the one that tells most
@@ -197,7 +196,7 @@ def _lexicon(sample: DataFrame) -> tuple[dict[str, float], frozenset[str]]:
         return words.map(lambda w: w not in chosen and finder.weight(w) > 0)
 
     used = terms.filter(~F.col("term").endswith("*") & (F.col("docs_0") >= 1) & (F.col("places_0") * share >= F.col("places_1") * (1 - share)))
-    clean = used.filter(alike("term")).orderBy(F.desc("docs_0"), "term").select("term").limit(100 * LEXICON_SIZE).collect()
+    clean = used.filter(alike("term")).select("term").collect()
     return chosen, frozenset(r.term for r in clean)
 
 

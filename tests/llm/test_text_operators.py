@@ -271,6 +271,17 @@ def test_main_text_of_odd_rows(spark, tmp_path):
     assert main_text.page_main_texts(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_lexicon_entries_match_within_one_edit():
+    """Edits anywhere in a made-up lexicon's words match, unless clean text uses the spelling."""
+    automaton = toxicity.LexiconAutomaton({"grumble": 1.0, "fie": 0.8}, frozenset(["crumble"]))
+    letters = "abcdefghijklmnopqrstuvwxyz1"
+    word = "grumble"
+    edits = {word[:i] + c + word[j:] for i in range(len(word) + 1) for j in (i, i + 1) for c in ["", *letters] if j <= len(word)} - {word}
+    assert automaton.weight(word) == 1.0 and automaton.weight("crumble") == 0
+    assert {automaton.weight(w) for w in edits - {"crumble"}} == {toxicity.FUZZY_WEIGHT}
+    assert automaton.weight("fie") == 0.8 and automaton.weight("fia") == automaton.weight("grumbel1") == 0
+
+
 def test_language_model(docs, none):
     got = language_model.score_documents(docs).collect()
     assert len(got) == docs.count()
