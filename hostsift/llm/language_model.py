@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsift.llm.text import ensure_checkpoint_dir, in_fold, mix, read_table, share, utf8_texts, word_hashes
+from hostsift.llm.text import ensure_checkpoint_dir, in_fold, joint_word_hashes, mix, read_table, share
 
 HELD_OUT = (7, 2)
 FREQUENT = 1 << 20
@@ -44,8 +44,11 @@ _BLOCK = "bucket long, n int, data binary"
 _CELLS = 128
 
 
-def _tokens(text: np.ndarray) -> np.ndarray:
-    return np.append(word_hashes(text), END)
+def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of neighbouring texts, and where each text begins."""
+    for words, often in joint_word_hashes(batch.column("text")):
+        ends = np.cumsum(often)
+        yield np.insert(words, ends, END), ends - often + np.arange(len(often))
 
 
 def _summed(rows: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -62,7 +65,7 @@ def _summed(rows: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, often in _summed(_tokens(t) for b in batches for t in utf8_texts(b.column("text"))):
+    for words, often in _summed(tokens for batch in batches for tokens, _ in _tokens(batch)):
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(often.astype(np.int64))], ["word", "n"])
 
 
@@ -91,13 +94,13 @@ class WordTable:
         before = np.append(self.end, word[:-1])
         return before * TOP_WORDS + word, (before >= 0) & (word >= 0)
 
-    def far_pairs(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and second words of all other neighbours."""
+    def far_pairs(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and second words of all other neighbours, and the places of the second ones."""
         tokens = np.append(END, tokens)
         at = self.find(tokens)
+        far = np.flatnonzero(~self.top_pairs(at[1:])[1])
         names = np.where(at >= 0, at.astype(np.uint64), tokens | _RARE)
-        far = ~self.top_pairs(at[1:])[1]
-        return names[:-1][far], names[1:][far]
+        return names[far], names[far + 1], far
 
     def estimates(self, pair: np.ndarray, first: np.ndarray, second: np.ndarray, without: int = 0) -> np.ndarray:
         """Maximum-likelihood estimates of order 2, 1 and 0 from counts, less the occurrence itself if asked."""
@@ -114,8 +117,8 @@ def _top_counts(table: Callable[[], WordTable]):
 
         def codes() -> Iterator[np.ndarray]:
             for batch in batches:
-                for text in utf8_texts(batch.column("text")):
-                    code, near = words.top_pairs(words.find(_tokens(text)))
+                for tokens, _ in _tokens(batch):
+                    code, near = words.top_pairs(words.find(tokens))
                     yield code[near]
 
         for code, often in _summed(codes()):
@@ -170,21 +173,23 @@ def _deal(table: Callable[[], WordTable], rare: bool, buckets: int):
         def blocks() -> Iterator[pa.RecordBatch]:
             rows = np.concatenate(pairs, axis=1)
             yield _blocks(mix(rows[1]) % np.uint64(buckets) if rare else _pair_buckets(rows, buckets), rows)
-            known = np.zeros((4, len(keys)), np.uint64)
-            known[0] = np.arange(row - len(keys), row)
-            known[1] = np.array(keys, np.int64).view(np.uint64)
-            yield _blocks(np.full(len(keys), -row - 1), known)
+            nodes = np.concatenate(keys)
+            known = np.zeros((4, len(nodes)), np.uint64)
+            known[0], known[1] = np.arange(row - len(nodes), row), nodes.view(np.uint64)
+            yield _blocks(np.full(len(nodes), -row - 1), known)
 
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("node", "train"))
-            for text, key, train in zip(utf8_texts(batch.column("text")), *columns):
-                first, second = words.far_pairs(_tokens(text))
+            node, train = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "train"))
+            for tokens, starts in _tokens(batch):
+                first, second, at = words.far_pairs(tokens)
                 own = (second >= _RARE) == rare
-                found = np.zeros((4, np.count_nonzero(own)), np.uint64)
-                found[0], found[1], found[2] = first[own], second[own], 2 * row + train
+                text = np.searchsorted(starts, at[own], "right") - 1
+                found = np.zeros((4, len(text)), np.uint64)
+                found[0], found[1], found[2] = first[own], second[own], 2 * (row + text) + train[text]
                 pairs.append(found)
-                keys.append(key)
-                row += 1
+                keys.append(node[: len(starts)])
+                node, train = node[len(starts) :], train[len(starts) :]
+                row += len(starts)
                 size += len(second)
                 if size >= _CHUNK_PAIRS:
                     yield from blocks()
@@ -336,27 +341,31 @@ def _gathered(blocks: DataFrame) -> DataFrame:
 def _scores(table: Callable[[], WordTable], top_logs: Callable[[], np.ndarray], base_total: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, logs = table(), top_logs()
-        base = np.log10((words.counts + 1) / base_total)
+        base = np.append(np.log10((words.counts + 1) / base_total), 0.0)  # the last one is for words that are not here
         for batch in batches:
-            sums, rare, often, ends = [], [], [], [0]
-            for text in utf8_texts(batch.column("text")):
-                tokens = _tokens(text)
+            sums, rare, often, sizes = [], [], [], []
+            for tokens, starts in _tokens(batch):
                 at = words.find(tokens)
-                known = at[at >= 0]
                 code, near = words.top_pairs(at)
-                sums.append((len(tokens), len(known), base[known].sum(), logs[code[near]].sum()))
-                left, n = np.unique(tokens[at < 0], return_counts=True)
-                rare.append(left.view(np.int64))
-                often.append(n)
-                ends.append(ends[-1] + len(left))
-            n_tokens, n_known, base_sum, own_sum = (np.array(x) for x in zip(*sums)) if sums else (np.empty(0),) * 4
+                each = (np.ones(len(at)), at >= 0, base[at], np.where(near, logs[code], 0.0))
+                sums.append(np.stack([np.add.reduceat(x.astype(float), starts) for x in each]))
+                left = np.flatnonzero(at < 0)
+                text, left = np.searchsorted(starts, left, "right") - 1, tokens[left]
+                order = np.lexsort((left, text))
+                text, left = text[order], left[order]
+                new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (left[1:] != left[:-1]))[: len(text)])
+                rare.append(left[new].view(np.int64))
+                often.append(np.diff(new, append=len(left)))
+                sizes.append(np.bincount(text[new], minlength=len(starts)))
+            n_tokens, n_known, base_sum, own_sum = np.concatenate(sums, axis=1) if sums else np.empty((4, 0))
+            ends = np.append(0, np.cumsum(np.concatenate(sizes or [np.empty(0, np.int64)])))
             flat = pa.StructArray.from_arrays(
                 [pa.array(np.concatenate(rare or [np.empty(0, np.int64)])), pa.array(np.concatenate(often or [np.empty(0)]).astype(np.int32))], ["word", "n"]
             )
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), batch.column("node"), pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)),
-                    pa.array(base_sum.astype(float)), pa.array(own_sum.astype(float)), pa.ListArray.from_arrays(np.array(ends, np.int32), flat),
+                    pa.array(base_sum.astype(float)), pa.array(own_sum.astype(float)), pa.ListArray.from_arrays(ends.astype(np.int32), flat),
                 ],
                 ["doc_id", "node", "n_tokens", "n_known", "base_score", "score", "rare"],
             )

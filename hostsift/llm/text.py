@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 20
+JOINT_BYTES = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 # Bytes that separate words: white space is 0x20 and 0x09-0x0D; for plain words, every ASCII
@@ -58,30 +59,31 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def _piece_hashes(piece: np.ndarray, separator: np.ndarray) -> np.ndarray:
+def _piece_hashes(piece: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a piece's words, and where they start."""
     gap = np.ones(len(piece) + 2, np.int8)
     gap[1:-1] = separator[piece]
     turns = np.flatnonzero(np.diff(gap))
     starts, ends = turns[0::2], turns[1::2]
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), starts
     up, down = _POWERS.upto(len(piece) + 1)
     sums = np.zeros(len(piece) + 1, np.uint64)
     np.cumsum((_LOWER[piece] + np.uint64(1)) * down[: len(piece)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * up[starts] + (ends - starts).astype(np.uint64))
+    return mix((sums[ends] - sums[starts]) * up[starts] + (ends - starts).astype(np.uint64)), starts
 
 
 def word_hashes(text: np.ndarray, separator: np.ndarray = WHITE_SPACE) -> np.ndarray:
     """One 64-bit hash per word of a UTF-8 text, in order; ASCII letters count as lower case."""
     if len(text) <= PIECE_BYTES:
-        return _piece_hashes(text, separator)
+        return _piece_hashes(text, separator)[0]
     parts, at = [], 0
     while at < len(text):
         end = min(len(text), at + PIECE_BYTES)
         while end < len(text) and not separator[text[end]]:
             ahead = np.flatnonzero(separator[text[end : end + PIECE_BYTES]])
             end = end + int(ahead[0]) if len(ahead) else min(len(text), end + PIECE_BYTES)
-        parts.append(_piece_hashes(text[at:end], separator))
+        parts.append(_piece_hashes(text[at:end], separator)[0])
         at = end
     return np.concatenate(parts)
 
@@ -100,6 +102,30 @@ def utf8_texts(column: pa.Array) -> Iterator[np.ndarray]:
         yield raw[at[i] : at[i + 1]] if known[i] else raw[:0]
 
 
+def joint_word_hashes(column: pa.Array, separator: np.ndarray = WHITE_SPACE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of a string column, many short texts at a time, and the number of words of each text."""
+    space = np.full(1, 0x20, np.uint8)
+    held: list[np.ndarray] = []
+    size = 0
+
+    def hashes() -> tuple[np.ndarray, np.ndarray]:
+        if len(held) == 1:
+            words = word_hashes(held[0], separator)
+            return words, np.array([len(words)])
+        words, starts = _piece_hashes(np.concatenate([part for text in held for part in (text, space)]), separator)
+        ends = np.cumsum([len(text) + 1 for text in held])
+        return words, np.diff(np.searchsorted(starts, ends), prepend=0)
+
+    for text in utf8_texts(column):
+        if held and size + len(text) >= JOINT_BYTES:
+            yield hashes()
+            held, size = [], 0
+        held.append(text)
+        size += len(text) + 1
+    if held:
+        yield hashes()
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to a fold: the CRC-32 of its id as text, modulo ``folds``.
 
