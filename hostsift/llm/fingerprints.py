@@ -91,7 +91,8 @@ def peel(cells: Column, size: int) -> Column:
 
 def _block_difference(one: Column, other: Column) -> Column:
     tries = [peel(subtract(table(one, size), table(other, size)), size) for size in TABLE_SIZES]
-    return F.coalesce(*tries, F.concat(F.array_except(one, other), F.array_except(other, one)))
+    found = F.coalesce(*tries, F.concat(F.array_except(one, other), F.array_except(other, one)))
+    return F.when(one == other, F.array().cast("array<bigint>")).otherwise(found)  # equal tables cancel out
 
 
 def differing_digests(one: Column, other: Column) -> Column:
@@ -104,13 +105,13 @@ def differing_digests(one: Column, other: Column) -> Column:
     def dealt(digests: Column, shift: int, wide: Column, block: Column) -> Column:
         return F.filter(digests, lambda d: F.pmod(F.shiftright(d, shift), wide) == block)
 
-    def inner(a: Column, b: Column, wide: Column) -> Column:
-        blocks = F.transform(F.sequence(F.lit(0), wide - 1), lambda k: _block_difference(dealt(a, 8, wide, k), dealt(b, 8, wide, k)))
-        return F.flatten(blocks)
+    def blocks(a: Column, b: Column, shift: int, wide: Column, use: Callable[[Column, Column], Column]) -> Column:
+        """``use`` on both sides of every block, each dealt once."""
+        pairs = F.transform(F.sequence(F.lit(0), wide - 1), lambda k: F.struct(dealt(a, shift, wide, k).alias("a"), dealt(b, shift, wide, k).alias("b")))
+        return F.flatten(F.transform(pairs, lambda p: use(p.a, p.b)))
 
     def outer(wide: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(0), wide - 1), lambda k: F.struct(dealt(one, 0, wide, k).alias("a"), dealt(other, 0, wide, k).alias("b")))
-        return F.flatten(F.transform(pairs, lambda p: inner(p.a, p.b, wide)))
+        return blocks(one, other, 0, wide, lambda a, b: blocks(a, b, 8, wide, _block_difference))
 
     return F.when(F.size(one) + F.size(other) == 0, F.array().cast("array<bigint>")).otherwise(_let(width, outer))
 
@@ -125,8 +126,8 @@ def fingerprint(digests: Column) -> Column:
     return F.md5(table(digests).cast("string").cast("binary"))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``next_text``: the text of the document with the next id; after the last, the first.
+def with_next(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` with ``next_<column>``: that column of the document with the next id; after the last, the first.
 
     Ids are dealt to ranges at approximate quantiles, a few per shuffle partition.  Each range also
     gets a copy of the next range's first document, so the order is never held in one task.  A
@@ -147,7 +148,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     places = F.when(F.array_contains(starts, F.col("__id")), F.array(place(own, False), place(before, True))).otherwise(F.array(place(own, False)))
     dealt = ordered.withColumn("__p", F.explode(places))
     order = Window.partitionBy("__p.at").orderBy("__p.copy", "__id", F.xxhash64("text"))
-    following = dealt.withColumn("next_text", F.lead(F.coalesce("text", F.lit(""))).over(order))
+    following = dealt.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
     return following.filter(~F.col("__p.copy")).drop("__id", "__p")
 
 
@@ -157,16 +158,16 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
     near_next``; the last two compare the text with its edited version and with the next document.
     """
-    text = F.coalesce("text", F.lit(""))
-    pairs = with_next_text(docs.select("doc_id", text.alias("text"))).withColumn("n_chars", F.length("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    digested = texts.withColumn("own", paragraph_digests(F.col("text")))
+    pairs = with_next(digested, "text", "own").withColumn("n_chars", F.length("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.left("text", F.col("n_chars") - half), F.left("next_text", half))
     versions = pairs.withColumn("edited", edited).select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("new"),
-        paragraph_digests(F.col("next_text")).alias("next"),
+        "own", paragraph_digests(F.col("edited")).alias("new"), "next_own",
     )
-    own, new, following = F.col("own"), F.col("new"), F.col("next")
+    own, new, following = F.col("own"), F.col("new"), F.col("next_own")
     return versions.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(own).alias("fingerprint"), fingerprint(new).alias("edited_fingerprint"),
         likeness(own, new).alias("near_edited"), likeness(own, following).alias("near_next"),
