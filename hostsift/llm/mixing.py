@@ -125,7 +125,12 @@ def mix_sources(docs: DataFrame, preference: Column | None = None) -> DataFrame:
     )
 
 
+def by_length(text: Column) -> Column:
+    """A preference for longer texts: inclusion odds grow with the logarithm of the length."""
+    return F.log2(F.length(text) + 2.0)
+
+
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """The words that the mix of all sources takes from each document."""
+    """The words that the mix of all sources takes from each document; longer ones are likelier to be taken."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mix_sources(docs, by_length(F.col("text"))).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

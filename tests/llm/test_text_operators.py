@@ -12,6 +12,8 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+
 from hostsift.llm import (
     decontaminate,
     fingerprints,
@@ -152,6 +154,29 @@ def test_mix_reaches_targets(spark, docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mix_prefers_longer_documents(spark):
+    """Unequal inclusion odds: equal to ranking all documents by hand, and the target is still met."""
+    rows = [(i, " ".join(["w"] * (4 if i % 2 else 400)), "b" if i % 5 else "a") for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(frame, mixing.by_length(F.col("text"))).withColumn("u", F.xxhash64(F.lit("mix"), "doc_id")).collect()
+    for source in ("a", "b"):
+        own = [r for r in mixed if r.source == source]
+        ratio = own[0].target / own[0].source_size
+        whole, part = int(ratio), ratio % 1
+        assert sum(r.copies * r.size for r in own) == pytest.approx(own[0].target, abs=400)
+
+        def rank(r):
+            u = (((r.u % 2**64) >> 11) + 0.5) / 2**53
+            return u / (1 - u) / (part / (1 - part) * math.log2(len(r.text) + 2))
+
+        taken = [rank(r) for r in own if r.copies > whole]
+        left = [rank(r) for r in own if r.copies == whole]
+        assert len(taken) + len(left) == len(own) and max(taken, default=0) < min(left, default=math.inf)
+        if 0.05 < part < 0.95:
+            often = [np.mean([r.copies > whole for r in own if (r.size > 4) == long]) for long in (False, True)]
+            assert often[1] > often[0]
+
+
 def test_leaks(spark, docs, none):
     items = [(i, " ".join(words(30, 200 + i)).capitalize() + ". " + " ".join(words(8, 300 + i)) + ".") for i in range(40)] + [(99, None)]
     bench = spark.createDataFrame(items, "item_id long, text string")
