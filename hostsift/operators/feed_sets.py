@@ -7,11 +7,15 @@ domains, and removing or swapping feeds only regroups them.
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsift.operators.joins import broadcast_if_small
 
+SETS_AT_HAND = 500_000  # members of all sets that are looked at in one go
 
 def feed_sets(listings: DataFrame, feed: str) -> DataFrame:
     """(feeds, domains): survivors by the sorted set of feeds that list them.
@@ -22,63 +26,105 @@ def feed_sets(listings: DataFrame, feed: str) -> DataFrame:
     return per_domain.groupBy("feeds").agg(F.count("*").alias("domains"))
 
 
-def _sole(feeds: set[int], gone: list[int], general: list[int], sets: DataFrame) -> dict[tuple[str, int | None], int]:
-    """Domains left to one feed, or to none (None), once ``gone`` are gone, among sets with any of ``feeds``.
+def _members(rows: DataFrame) -> DataFrame:
+    numbered = rows.withColumn("set_id", F.monotonically_increasing_id())  # before the sets are taken apart
+    return numbered.select("tier", "domains", F.size("feeds").alias("n"), "set_id", F.explode("feeds").alias("feed"))
 
-    Keys are ("all", feed) and, counting general feeds only, ("general", feed).
-    """
-    def ids(values):
-        return F.array(*map(F.lit, values)).cast("array<bigint>")
-
-    left = F.array_except("feeds", ids(gone))
-    known = sets.filter(F.arrays_overlap("feeds", ids(feeds))) if feeds else sets
-    had = F.size(F.array_intersect("feeds", ids(general))) > 0
-    sides = F.array(
-        F.struct(F.lit("all").alias("tier"), left.alias("left"), F.lit(True).alias("had")),
-        F.struct(F.lit("general").alias("tier"), F.array_intersect(left, ids(general)).alias("left"), had.alias("had")),
-    )
-    rows = known.select("domains", F.explode(sides).alias("s")).filter("s.had and size(s.left) < 2")
-    counted = rows.groupBy("s.tier", F.try_element_at("s.left", F.lit(1)).alias("feed")).agg(F.sum("domains").alias("n"))
-    return {(r.tier, r.feed): r.n for r in counted.collect()}
+
+def _kept(rows: DataFrame, feeds: DataFrame, how: str) -> DataFrame:
+    """The sets (tier, feeds, domains) with only those members that a join with ``feeds`` keeps, summed anew."""
+    left = _members(rows).join(broadcast_if_small(feeds), "feed", how).groupBy("set_id", "tier", "domains")
+    return left.agg(F.array_sort(F.collect_list("feed")).alias("feeds")).groupBy("tier", "feeds").agg(F.sum("domains").alias("domains"))
+
+
+def _placed(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The sets all of whose feeds are in ``places`` (feed, place), with the greatest of their places as ``last``."""
+    known = _members(rows).join(broadcast_if_small(places), "feed").groupBy("set_id", "tier", "domains", "n")
+    known = known.agg(F.array_sort(F.collect_list("feed")).alias("feeds"), F.max("place").alias("last"))
+    return known.filter("size(feeds) = n").select("tier", "feeds", "domains", "last")
+
+
+class _Removals:
+    """Removes feeds one by one, given all sets (tier, feeds, domains) that become empty meanwhile."""
+
+    def __init__(self, sets: list, adds: dict[int, int], general: dict[int, bool], size: dict[str, int]):
+        self.sets, self.adds, self.general, self.size = sets, adds, general, size
+        self.left = [len(s.feeds) for s in sets]
+        self.of = defaultdict(list)
+        for at, s in enumerate(sets):
+            for feed in s.feeds:
+                self.of[feed].append(at)
+        self.gone = set()
+        self.queue = [(n, -feed) for feed, n in adds.items()]
+        heapq.heapify(self.queue)
+
+    def least(self) -> tuple[int, int] | None:
+        """(contribution, minus the id) of the feed that adds least."""
+        while self.queue and (-self.queue[0][1] in self.gone or self.adds[-self.queue[0][1]] != self.queue[0][0]):
+            heapq.heappop(self.queue)
+        return self.queue[0] if self.queue else None
+
+    def remove(self, feed: int) -> None:
+        self.gone.add(feed)
+        for at in self.of[feed]:
+            s = self.sets[at]
+            self.left[at] -= 1
+            if self.left[at] == 0:
+                self.size[s.tier] -= s.domains
+            elif self.left[at] == 1:
+                last = next(f for f in s.feeds if f not in self.gone)
+                if self.general[last] == (s.tier == "general"):
+                    self.adds[last] += s.domains
+                    heapq.heappush(self.queue, (self.adds[last], -last))
 
 
 def prune(sets: DataFrame, general: dict[int, bool], most: int) -> list[tuple[int, int, int, int]]:
     """Remove the feed that adds least until every feed left adds more than ``most`` domains.
 
     ``general`` tells for every feed id whether it is a general feed, which is measured by the domains it
-    alone lists among general feeds, other feeds among all.  Ties remove the larger id.  Each removal reads
-    only the sets that the feed is in.  Returns (feed, contribution, all_count, general_count) per removal.
+    alone lists among general feeds, other feeds among all.  Ties remove the larger id.  Returns
+    (feed, contribution, all_count, general_count) per removal.
+
+    What a feed adds never falls, so feeds that add enough at first stay, and sets with one of them
+    don't matter.  Of the others, the next removals are among those that add least now, for as long
+    as one of these adds no more than the rest did.  So many are removed in one go, with the sets that
+    have no other feeds at hand: as many as ``SETS_AT_HAND`` allows, and one at least.
     """
-    ids = [i for i, g in general.items() if g]
-    sizes = {r.tier: r.n for r in sets.select(
-        F.explode(F.array(
-            F.struct(F.lit("all").alias("tier"), F.col("domains").alias("n")),
-            F.struct(F.lit("general").alias("tier"), F.when(F.arrays_overlap("feeds", F.array(*map(F.lit, ids)).cast("array<bigint>")), F.col("domains")).alias("n")),
-        )).alias("s")).groupBy("s.tier").agg(F.sum("s.n").alias("n")).collect()}
-    size = {tier: sizes.get(tier) or 0 for tier in ("all", "general")}
-    listing = {r.feed for r in sets.select(F.explode("feeds").alias("feed")).distinct().collect()}
-    adds = dict.fromkeys(general, 0)
-
-    def credit(found, already):
-        for (tier, feed), n in found.items():
-            if feed in adds and general[feed] == (tier == "general"):
-                adds[feed] += n - already.get((tier, feed), 0)
-
-    credit(_sole(set(), [], ids, sets), {})
-    gone, steps = [], []
+    spark = sets.sparkSession
+
+    def table(rows, *columns):
+        return spark.createDataFrame(rows, ", ".join(f"{c} bigint" for c in columns))
+
+    whole = sets.select(F.lit("all").alias("tier"), "feeds", "domains")
+    inner = _kept(whole.withColumn("tier", F.lit("general")), table([(i,) for i, g in general.items() if g], "feed"), "left_semi")
+    rows = whole.unionByName(inner).checkpoint()
+    found = {r.tier: r.n for r in rows.groupBy("tier").agg(F.sum("domains").alias("n")).collect()}
+    size = {tier: found.get(tier, 0) for tier in ("all", "general")}
+    adds, steps = dict.fromkeys(general, 0), []
     while adds:
-        feed = min(adds, key=lambda i: (adds[i], -i))
-        if adds[feed] > most:
+        for r in rows.filter("size(feeds) = 1").select("tier", F.col("feeds")[0].alias("feed"), "domains").collect():
+            if r.feed in adds and general[r.feed] == (r.tier == "general"):
+                adds[r.feed] = r.domains
+        order = sorted((i for i in adds if adds[i] <= most), key=lambda i: (adds[i], -i))
+        if not order:
+            break
+        rows = _placed(rows, table(list(enumerate(order)), "place", "feed")).checkpoint()
+        held, taken = 0, len(order)
+        for r in rows.groupBy("last").agg(F.sum(F.size("feeds")).alias("n")).orderBy("last").collect():
+            held += r.n
+            if held > SETS_AT_HAND:
+                taken = max(r["last"], 1)
+                break
+        others = order[taken:]
+        bound = (adds[others[0]], -others[0]) if others else (most, float("inf"))
+        removals = _Removals(rows.filter(F.col("last") < taken).collect(), {i: adds[i] for i in order[:taken]}, general, size)
+        while (least := removals.least()) and least <= bound and least[0] <= most:
+            removals.remove(-least[1])
+            steps.append((-least[1], least[0], size["all"], size["general"]))
+        if not others:
             break
-        value = adds.pop(feed)
-        if feed in listing:
-            before = _sole({feed}, gone, ids, sets)
-            gone.append(feed)
-            after = _sole({feed}, gone, ids, sets)
-            credit(after, before)
-            for tier in size:
-                size[tier] -= after.get((tier, None), 0) - before.get((tier, None), 0)
-        steps.append((feed, value, size["all"], size["general"]))
+        adds = {i: adds[i] for i in order if i not in removals.gone}
+        rows = _kept(rows, table([(i,) for i in removals.gone], "feed"), "left_anti").checkpoint()
     return steps
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -102,6 +103,32 @@ def test_pruning_can_empty_the_catalog(spark):
     assert feed_sets.prune(sets, {1: True, 2: False, 3: True, 4: True}, 10) == [(4, 0, 7, 7), (2, 0, 7, 7), (3, 2, 5, 5), (1, 5, 0, 0)]
 
 
+@pytest.mark.parametrize("at_hand", [1, 40, 10**6])
+def test_many_removals_share_their_counts(spark, monkeypatch, at_hand):
+    monkeypatch.setattr(feed_sets, "SETS_AT_HAND", at_hand)
+    rng, n = random.Random(5), 12 if at_hand == 1 else 60
+    general = {i: i % 3 > 0 for i in range(n)}
+    sets = {tuple(sorted(rng.sample(range(n), rng.choice((1, 1, 2, 2, 3, 5))))): rng.randint(1, 30) for _ in range(3 * n)}
+    left, want = set(general), []
+    while left:
+        inner, adds = {i for i in left if general[i]}, {}
+        for i in left:
+            among = inner if general[i] else left
+            adds[i] = sum(k for s, k in sets.items() if among & set(s) == {i})
+        feed = min(adds, key=lambda i: (adds[i], -i))
+        if adds[feed] > 50:
+            break
+        left.remove(feed)
+        want.append((feed, adds[feed], *(sum(k for s, k in sets.items() if some & set(s)) for some in (left, inner - {feed}))))
+    table = spark.createDataFrame([(list(s), k) for s, k in sets.items()], "feeds array<long>, domains long")
+    group = f"removals-{at_hand}"
+    spark.sparkContext.setJobGroup(group, group)
+    assert feed_sets.prune(table, general, 50) == want and len(want) > n // 3
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert at_hand < 10**6 or jobs < len(want)
+
+
 def test_drafts_are_compiled_like_catalogs(spark, folder):
     t = Tables(spark, folder)
     c = Compilation.from_tables(spark, folder)
