@@ -8,6 +8,8 @@ side holds each domain.  No set is gathered into one task and no pairs are enume
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from hostsift.functions.time import hours_between
 from hostsift.operators import extract, snapshots
 from hostsift.operators.joins import broadcast_if_small
 
+TASK_ROWS = 2_000_000
+
 
 def successful_fetches(feed_fetches: DataFrame, as_of=None) -> DataFrame:
     """Distinct successful fetches with their predecessor: fetch_id, source_name, fetched_at, previous_fetch_id."""
@@ -24,9 +28,16 @@ def successful_fetches(feed_fetches: DataFrame, as_of=None) -> DataFrame:
 
 
 def fetch_sets(feed_lines: DataFrame, fetches: DataFrame) -> DataFrame:
-    """(fetch_id, domain) for every domain each given fetch's body yields."""
+    """(fetch_id, domain) for every domain each given fetch's body yields, dealt by domain.
+
+    A body rarely repeats a domain, so rows are dealt out before they are compared: a task that reads
+    lines holds none of them back, and no task compares more than about ``TASK_ROWS``.
+    """
     lines = snapshots.lines_of(feed_lines.select("fetch_id", "line_no", "line"), fetches.select("fetch_id"))
-    return extract.extract_domains(lines).select("fetch_id", "domain").distinct()
+    pairs = extract.extract_domains(lines).select("fetch_id", "domain")
+    tasks = math.ceil(feed_lines.count() / TASK_ROWS)
+    usual = int(feed_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (pairs.repartition(tasks, "domain") if tasks > usual else pairs.repartition("domain")).distinct()
 
 
 def snapshot_diffs(fetches: DataFrame, sets: DataFrame) -> DataFrame:
@@ -64,7 +75,7 @@ def domain_history(fetches: DataFrame, sets: DataFrame) -> DataFrame:
         "fetched_at",
         (F.struct("fetched_at", "fetch_id") == F.max(F.struct("fetched_at", "fetch_id")).over(w)).alias("is_latest"),
     )
-    rows = sets.join(info, "fetch_id")
+    rows = sets.join(broadcast_if_small(info), "fetch_id")
     return rows.groupBy("source_name", "domain").agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
