@@ -1,11 +1,12 @@
 """How feeds overlap: shared survivors per feed pair, near-duplicate clusters, greedy cover.
 
-Shared counts for every feed pair are the Gram matrix of the (domain x feed) incidence matrix.
-It is computed as a block matrix product: feeds are numbered densely and cut into blocks, the
-incidence rows are hash-partitioned by domain, and each (domain partition, feed block pair)
-group multiplies its two dense 0/1 blocks with numpy, chunk by chunk of domains.  Only summed
-per-pair counts leave a task; nothing is emitted per domain, so a domain every feed lists costs
-one matrix row, not a quadratic number of pair rows.
+Domains listed by the same feeds are counted together.  Most are listed by few feeds, and add their
+count to each pair of these.  Shared counts of the popular rest are the Gram matrix of the (domain x
+feed) incidence matrix, computed as a block matrix product: feeds are numbered densely and cut into
+blocks, the incidence rows are partitioned by domain, and each (domain partition, feed block pair)
+group multiplies its two dense blocks with numpy, chunk by chunk of domains.  Only summed per-pair
+counts leave a task, so a domain every feed lists costs one matrix row, not a quadratic number of
+pair rows.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostsift.operators import feed_sets
 from hostsift.session import checkpoint_dir
 
 DEFAULT_BLOCK = 512
 DOMAIN_CHUNK = 8192
+POPULAR = 64  # a domain listed by more feeds is popular
 
 
 def number_feeds(feeds: DataFrame) -> DataFrame:
@@ -33,12 +36,13 @@ def _block_pairs(incidence: DataFrame, n_feeds: int, block: int, partitions: int
     rows = incidence.select(
         "domain",
         "idx",
+        "n",
         (F.col("idx") / F.lit(block)).cast("int").alias("blk"),
         F.pmod(F.xxhash64("domain"), F.lit(partitions)).cast("int").alias("p"),
     )
     other = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
     return rows.select("*", other.alias("o")).select(
-        "p", F.least("blk", "o").alias("bi"), F.greatest("blk", "o").alias("bj"), "domain", "idx"
+        "p", F.least("blk", "o").alias("bi"), F.greatest("blk", "o").alias("bj"), "domain", "idx", "n"
     )
 
 
@@ -47,6 +51,7 @@ def _product_fn(block: int):
         _, bi, bj = (int(k) for k in key)
         codes, _ = pd.factorize(pdf["domain"])
         idx = pdf["idx"].to_numpy()
+        n = pdf["n"].to_numpy()
         in_i = (idx // block) == bi
         in_j = (idx // block) == bj
         g = np.zeros((block, block), dtype=np.float64)
@@ -56,7 +61,7 @@ def _product_fn(block: int):
             xi = np.zeros((DOMAIN_CHUNK, block), dtype=np.float64)
             xj = np.zeros((DOMAIN_CHUNK, block), dtype=np.float64)
             si, sj = sel & in_i, sel & in_j
-            xi[codes[si] - start, idx[si] - bi * block] = 1.0
+            xi[codes[si] - start, idx[si] - bi * block] = n[si]
             xj[codes[sj] - start, idx[sj] - bj * block] = 1.0
             g += xi.T @ xj
         if bi == bj:
@@ -69,32 +74,66 @@ def _product_fn(block: int):
     return product
 
 
-def pair_counts(incidence: DataFrame, n_feeds: int, block: int = DEFAULT_BLOCK, partitions: int | None = None) -> DataFrame:
-    """(a, b, shared) for feed indexes a < b sharing at least one domain.
+def popular_pairs(incidence: DataFrame, n_feeds: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """(a, b, shared) for feed indexes a < b sharing at least one domain, by matrix products.
 
-    ``incidence`` holds distinct (domain, idx) rows with idx in [0, n_feeds).
+    ``incidence`` holds distinct (domain, idx) rows with idx in [0, n_feeds), and in ``n`` how many domains
+    a row's domain stands for.
     """
-    spark = incidence.sparkSession
     block = max(1, min(block, n_feeds))
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grouped = _block_pairs(incidence, n_feeds, block, parts).groupBy("p", "bi", "bj")
-    partial = grouped.applyInPandas(_product_fn(block), "a long, b long, shared long")
-    return partial.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-
-
-def overlap_pairs(incidence: DataFrame, feeds: DataFrame, n_feeds: int) -> DataFrame:
-    """Per unordered feed pair with shared domains: names (byte order), shared count, Jaccard."""
-    sizes = incidence.groupBy("idx").agg(F.count(F.lit(1)).alias("size"))
-    info = feeds.select("idx", "source_name").join(sizes, "idx", "left").fillna(0, ["size"])
-    a = info.select(F.col("idx").alias("a"), F.col("source_name").alias("name_a"), F.col("size").alias("size_a"))
-    b = info.select(F.col("idx").alias("b"), F.col("source_name").alias("name_b"), F.col("size").alias("size_b"))
-    pairs = pair_counts(incidence, n_feeds).join(F.broadcast(a), "a").join(F.broadcast(b), "b")
+    parts = math.ceil(incidence.select("domain").distinct().count() / DOMAIN_CHUNK)
+    grouped = _block_pairs(incidence, n_feeds, block, max(1, parts)).groupBy("p", "bi", "bj")
+    return grouped.applyInPandas(_product_fn(block), "a long, b long, shared long")
+
+
+def rare_pairs(sets: DataFrame) -> DataFrame:
+    """(a, b, shared) from sets (feeds, domains), by writing out each set's pairs."""
+    firsts = sets.select(F.col("feeds").cast("array<bigint>").alias("feeds"), "domains").select("*", F.posexplode("feeds").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("feeds", F.col("at") + 2, F.size("feeds"))).alias("b"), "domains")
+    return pairs.groupBy("a", "b").agg(F.sum("domains").alias("shared"))
+
+
+def overlap_pairs(incidence: DataFrame, feeds: DataFrame, least: float = 0.0) -> DataFrame:
+    """Per unordered feed pair with shared domains: names (byte order), shared count, Jaccard.
+
+    With ``least``, only pairs of at least that Jaccard similarity.  Two feeds share no more popular domains
+    than either lists, so most pairs are ruled out by the other domains, and popular ones are compared
+    only among feeds that can still reach ``least``.
+    """
+    checkpoint_dir(incidence.sparkSession)
+    sets = feed_sets.feed_sets(incidence, "idx").withColumn("domain", F.monotonically_increasing_id()).checkpoint()
+    popular = F.size("feeds") > POPULAR
+    members = sets.select("domain", F.col("domains").alias("n"), popular.alias("popular"), F.explode("feeds").alias("idx"))
+    sizes = members.groupBy("idx").agg(F.sum("n").alias("size"), F.sum(F.when(F.col("popular"), F.col("n")).otherwise(0)).alias("often"))
+    info = feeds.select("idx", "source_name").join(sizes, "idx").checkpoint()
+
+    def described(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            names = [F.col(c).alias(f"{c}_{side}") for c in ("source_name", "size", "often")]
+            pairs = pairs.join(F.broadcast(info.select(F.col("idx").alias(side), *names)), side)
+        return pairs
+
+    rare, often = rare_pairs(sets.filter(~popular)), members.filter("popular")
+    if least > 0:
+        enough = (F.col("size_a") + F.col("size_b")) * (least / (1 + least) * (1 - 1e-9))
+        rare = described(rare).filter(F.col("shared") + F.least("often_a", "often_b") >= enough).select("a", "b", "shared").checkpoint()
+        open_feeds = rare.select(F.col("a").alias("idx")).union(rare.select("b")).union(info.filter(F.col("often") >= F.col("size") * (least * (1 - 1e-9))).select("idx")).distinct()
+        place = (F.row_number().over(Window.orderBy("idx")) - 1).cast("int")
+        places = open_feeds.select("idx", place.alias("place")).checkpoint()
+        often = often.join(F.broadcast(places), "idx").select("domain", "n", F.col("place").alias("idx"))
+        found = popular_pairs(often, places.count())
+        for side in ("a", "b"):
+            found = found.join(F.broadcast(places.select(F.col("place").cast("bigint").alias(side), F.col("idx").cast("bigint").alias(f"_{side}"))), side)
+        found = found.select(F.col("_a").alias("a"), F.col("_b").alias("b"), "shared")
+    else:
+        found = popular_pairs(often, feeds.count())
+    pairs = described(rare.unionByName(found).groupBy("a", "b").agg(F.sum("shared").alias("shared")))
     return pairs.select(
-        F.least("name_a", "name_b").alias("source_a"),
-        F.greatest("name_a", "name_b").alias("source_b"),
+        F.least("source_name_a", "source_name_b").alias("source_a"),
+        F.greatest("source_name_a", "source_name_b").alias("source_b"),
         F.col("shared").cast("bigint").alias("shared"),
         (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).cast("double").alias("jaccard"),
-    )
+    ).filter(F.col("jaccard") >= least)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

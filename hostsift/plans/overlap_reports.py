@@ -31,16 +31,16 @@ def _numbered(c: Compilation):
 def source_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed pair sharing survivors: shared count and Jaccard similarity."""
     c = Compilation.from_tables(spark, folder)
-    feeds, n, inc = _numbered(c)
-    return overlap.overlap_pairs(inc.select("domain", "idx"), feeds, n)
+    feeds, _, inc = _numbered(c)
+    return overlap.overlap_pairs(inc.select("domain", "idx"), feeds)
 
 
 def source_clusters(spark: SparkSession, folder: str, threshold: float = CLUSTER_JACCARD) -> DataFrame:
     """Near-duplicate clusters: connected components of pairs with Jaccard >= threshold."""
     c = Compilation.from_tables(spark, folder)
-    feeds, n, inc = _numbered(c)
-    pairs = overlap.overlap_pairs(inc.select("domain", "idx"), feeds, n)
-    edges = pairs.filter(F.col("jaccard") >= threshold).select(F.col("source_a").alias("u"), F.col("source_b").alias("v"))
+    feeds, _, inc = _numbered(c)
+    pairs = overlap.overlap_pairs(inc.select("domain", "idx"), feeds, threshold)
+    edges = pairs.select(F.col("source_a").alias("u"), F.col("source_b").alias("v"))
     labels = overlap.connected_components(feeds.select(F.col("source_name").alias("vertex")), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from hostsift.operators import overlap
 from hostsift.plans import overlap_reports as o
 from hostsift.plans import reports, reports_sql
 from hostsift.plans.compile import Compilation
@@ -52,6 +57,27 @@ def test_clusters_match_brute_force(spark, sf001):
     assert got == {n: (c, sizes[c]) for n, c in want.items()}
 
 
+@pytest.mark.parametrize("least", [0.0, 0.5])
+def test_pairs_of_rare_and_popular_domains(spark, monkeypatch, least):
+    monkeypatch.setattr(overlap, "POPULAR", 6)
+    multiplied, product = [], overlap.popular_pairs
+    monkeypatch.setattr(overlap, "popular_pairs", lambda rows, n: multiplied.append(n) or product(rows, n, block=4))
+    rng, sets = random.Random(3), []
+    for n in range(30):  # feeds of their own with a few popular domains, near copies, and feeds of popular domains alone
+        own = {f"own{n}-{i}.example" for i in range(20)} if n < 20 else set()
+        sets.append(own | {f"popular{i}.example" for i in rng.sample(range(12), 4 if n < 20 else 8)})
+    sets += [set(rng.sample(sorted(sets[n]), 18)) | {f"extra{n}.example"} for n in range(3)]
+    incidence = spark.createDataFrame([(d, n) for n, s in enumerate(sets) for d in s], "domain string, idx int")
+    feeds = spark.createDataFrame([(n, f"feed {n:02}") for n in range(len(sets))], "idx int, source_name string")
+    want = {}
+    for (a, x), (b, y) in itertools.combinations(enumerate(sets), 2):
+        if x & y and len(x & y) / len(x | y) >= least:
+            want[f"feed {a:02}", f"feed {b:02}"] = (len(x & y), round(len(x & y) / len(x | y), 9))
+    found = overlap.overlap_pairs(incidence, feeds, least).select("source_a", "source_b", "shared", F.round("jaccard", 9)).collect()
+    assert {(a, b): (n, j) for a, b, n, j in found} == want and len(found) == len(want) > 10
+    assert multiplied == ([len(sets)] if least == 0 else [16])  # ten feeds of popular domains, three near copies, their originals
+
+
 def test_greedy_matches_brute_force(spark, sf001):
     sets, gen, ids = _sets(spark, sf001)
     cands = {n: set(sets[n]) for n in gen}
