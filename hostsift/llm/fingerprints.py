Fingerprints: compare paragraph tables with fewer steps per digest

Symptom: document_fingerprints takes 1,713 CPU seconds per GB of documents, nearly all in the stage that compares lookup tables.
Evidence: A JVM profile shows the table position being worked out again for every digest and cell, and the whole peeling state being copied in each of eight steps, also after nothing is left to take out.
Fix: Cell positions are constants tested with one bit mask, and peeling drops its cells as soon as it has ended.
Effect: at 0.6 GB of input CPU 1564 -> 1176 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 112 -> 76 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 13974 -> 10428 s, shuffle 8.08 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 138 -> 105 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 726 -> 615 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -42,9 +42,23 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p))))
 
 
-def _hits(digest: Column, cell: Column, size: int) -> Column:
+def _places(size: int) -> Column:
+    """Per cell of a table, which digests it takes: those whose bits under ``mask`` equal ``bits``.
+
+    Each third of the cells reads other bits of a digest.  The sizes are three times a power of two.  This
+    array is a constant, so nothing of it is worked out again for each digest and cell.
+    """
     part = size // _HASHES
-    return F.pmod(F.call_function("shiftrightunsigned", digest, F.lit(16) + F.floor(cell / part).cast("int") * 15), F.lit(part)) == cell % part
+
+    def place(cell: int) -> Column:
+        first = 16 + cell // part * 15
+        return F.struct(F.lit(part - 1 << first).cast("long").alias("mask"), F.lit(cell % part << first).cast("long").alias("bits"))
+
+    return F.array(*(place(cell) for cell in range(size)))
+
+
+def _hits(digest: Column, place: Column) -> Column:
+    return digest.bitwiseAND(place["mask"]) == place["bits"]
 
 
 def table(digests: Column, size: int = TABLE_SIZES[0]) -> Column:
@@ -54,7 +68,7 @@ def table(digests: Column, size: int = TABLE_SIZES[0]) -> Column:
     def add(cell: Column, d: Column) -> Column:
         return F.struct((cell.n + 1).alias("n"), cell.x.bitwiseXOR(d).alias("x"), cell.c.bitwiseXOR(F.xxhash64(d)).alias("c"))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.aggregate(F.filter(digests, lambda d: _hits(d, i, size)), empty, add))
+    return F.transform(_places(size), lambda place: F.aggregate(F.filter(digests, lambda d: _hits(d, place)), empty, add))
 
 
 def subtract(one: Column, other: Column) -> Column:
@@ -67,26 +81,26 @@ def subtract(one: Column, other: Column) -> Column:
 def peel(cells: Column, size: int) -> Column:
     """The digests left in a subtracted table, or null if peeling stops before it is empty."""
 
+    def is_empty(cells: Column) -> Column:
+        return F.forall(cells, lambda c: (c.n == 0) & (c.x == 0))
+
     def take_out(cell: Column, d: Column) -> Column:
         return F.struct((cell.n - d.n).alias("n"), cell.x.bitwiseXOR(d.x).alias("x"), cell.c.bitwiseXOR(d.c).alias("c"))
 
     def step(state: Column, _: Column) -> Column:
         pure = F.array_distinct(F.filter(state.cells, lambda c: (F.abs(c.n) == 1) & (c.c == F.xxhash64(c.x))))
-        return _let(
-            pure,
-            lambda found: F.when(F.size(found) == 0, state).otherwise(
-                F.struct(
-                    F.transform(state.cells, lambda c, i: F.aggregate(F.filter(found, lambda d: _hits(d.x, i, size)), c, take_out)).alias("cells"),
-                    F.concat(state.found, F.transform(found, lambda d: d.x)).alias("found"),
-                )
-            ),
-        )
+
+        def take(found: Column) -> Column:
+            left = F.zip_with(state.cells, _places(size), lambda c, place: F.aggregate(F.filter(found, lambda d: _hits(d.x, place)), c, take_out))
+            more = F.concat(state.found, F.transform(found, lambda d: d.x))
+            # Each step copies its state, so the cells are dropped once there is nothing more to take out.
+            end = F.struct(F.slice(state.cells, 1, 0).alias("cells"), F.when(is_empty(state.cells), state.found).alias("found"))
+            return F.when(F.size(found) == 0, end).otherwise(F.struct(left.alias("cells"), more.alias("found")))
+
+        return F.when(F.size(state.cells) == 0, state).otherwise(_let(pure, take))
 
     start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, step,
-        lambda end: F.when(F.forall(end.cells, lambda c: (c.n == 0) & (c.x == 0)), end.found),
-    )
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, step, lambda end: F.when(is_empty(end.cells), end.found))
 
 
 def _block_difference(one: Column, other: Column) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
+import operator
 import os
 import random
 import zlib
@@ -141,6 +143,40 @@ def test_peeling_recovers_the_difference(spark):
     assert sorted(got) == sorted(set(one) ^ set(other))
 
 
+def test_table_cells_equal_brute_force(spark):
+    digests = [random.Random(4).randrange(-(2**63), 2**63) for _ in range(40)]
+    frame = spark.createDataFrame([(digests,)], "d array<long>")
+    checks = dict(zip(digests, frame.select(F.transform("d", lambda d: F.xxhash64(d))).first()[0]))
+    for size in fingerprints.TABLE_SIZES:
+        part, want = size // 3, []
+        for cell in range(size):
+            own = [d for d in digests if ((d % 2**64) >> (16 + 15 * (cell // part))) % part == cell % part]
+            want.append((len(own), functools.reduce(operator.xor, own, 0), functools.reduce(operator.xor, (checks[d] for d in own), 0)))
+        assert [tuple(c) for c in frame.select(fingerprints.table(frame.d, size)).first()[0]] == want
+
+
+def test_cell_places_are_not_computed_per_digest(spark):
+    frame = spark.createDataFrame([([1, 2], [2, 3])], "a array<long>, b array<long>")
+    likeness = frame.select(fingerprints.table(frame.a), fingerprints.peel(fingerprints.table(frame.b), 12))
+    plan = likeness._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "floor(" not in plan and "shiftrightunsigned" not in plan
+
+
+def test_peeling_stops_at_a_full_table(spark):
+    frame = spark.createDataFrame([(list(range(1 << 16, 60 << 16, 1 << 16)), [7 << 16])], "full array<long>, one array<long>")
+    got = frame.select(*(fingerprints.peel(fingerprints.table(frame[c]), 12).alias(c) for c in frame.columns), fingerprints.peel(fingerprints.table(F.slice("one", 1, 0)), 12).alias("none")).first()
+    assert (got.full, got.one, got.none) == (None, [7 << 16], [])
+
+
+def test_likeness_of_odd_rows_equals_brute_force(spark):
+    rows = [(None, "One. Two."), (1, None), (2, "One. Two. Three."), (2, "One. Two. Three."), (3, ""), (4, "Three. Three. Four.")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = fingerprints.fingerprint_edits(frame).collect()
+    parts = [{p for p in (text or "").replace(".", "").split()} for _, text in rows]
+    want = [(i, len(a & b) / len(a | b) if a | b else 1.0) for (i, _), a, b in zip(rows, parts, parts[1:] + parts[:1])]
+    assert sorted(((r.doc_id or 0, round(r.near_next, 9)) for r in got)) == sorted((i or 0, round(x, 9)) for i, x in want)
+
+
 def test_mix_reaches_targets(spark, docs, none):
     draw = random.Random(3)
     data = [(i, " ".join(["w"] * draw.randint(1, 60)), "abcd"[min(3, draw.randrange(8))], "x") for i in range(4000)]
