streaming_tier_counts: read changed bodies once per batch

Symptom: streaming_tier_counts reads 8,376,362 rows for one result row, many times the stored lines its batches need.
Evidence: The plan of each batch parses old and new bodies in separate scans, and does both again to find the domains that have no allowlist flag yet.
Fix: Old and new bodies are parsed in one scan that skips the lines stored between them, and allowlist flags are added to the changed domains on their way to the stored counts. Domains whose counts stay the same are dropped first.
Effect: at 1 GB of input CPU 1969 -> 1165 s, shuffle 3.01 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 1.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 307 -> 230 MB; at 6 GB of input CPU 6159 -> 3146 s, shuffle 17.17 -> 8.37 GB, spill 0.00 -> 0.00 GB, read 27.87 -> 8.46 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 742 -> 705 MB; with hot keys, at 1 GB of input CPU 1703 -> 1142 s, shuffle 2.33 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 1.42 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 307 -> 236 MB.

@@ -22,9 +22,20 @@ CURRENT_SCHEMA = "source_name string, source_id bigint, is_general boolean, fetc
 COUNTS_SCHEMA = "domain string, n_all bigint, n_general bigint, allowlisted boolean"
 
 
-def _sets(feed_lines: DataFrame, bodies: DataFrame) -> DataFrame:
-    lines = snapshots.lines_of(feed_lines.select("fetch_id", "line_no", "line"), bodies, ("fetch_id", "is_general"))
-    return extract.extract_domains(lines).select("fetch_id", "is_general", "domain").distinct()
+def _changes(feed_lines: DataFrame, changed: DataFrame) -> DataFrame:
+    """Domains whose counts change when feeds get new bodies, with ``d_all`` and ``d_general``.
+
+    Old and new bodies are read and parsed together.  Their fetch ids may lie far apart, so the scan
+    skips what is stored between them.
+    """
+    old = changed.filter(F.col("old_id").isNotNull()).select(F.col("old_id").alias("fetch_id"), "is_general", F.lit(-1).alias("d"))
+    bodies = old.unionByName(changed.select("fetch_id", "is_general", F.lit(1).alias("d")))
+    ends = changed.agg(F.min("old_id").alias("old_lo"), F.max("old_id").alias("old_hi"), F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).first()
+    near = F.col("fetch_id").between(ends.old_lo, ends.old_hi) | F.col("fetch_id").between(ends.lo, ends.hi)
+    lines = snapshots.lines_of(feed_lines.select("fetch_id", "line_no", "line").filter(near), bodies, ("fetch_id", "is_general", "d"))
+    sets = extract.extract_domains(lines).select("fetch_id", "is_general", "d", "domain").distinct()
+    sums = sets.groupBy("domain").agg(F.sum("d").alias("d_all"), F.sum(F.when(F.col("is_general"), F.col("d")).otherwise(0)).alias("d_general"))
+    return sums.filter((F.col("d_all") != 0) | (F.col("d_general") != 0))
 
 
 def tier_counts_batch(
@@ -49,19 +60,10 @@ def tier_counts_batch(
     cur = current.select("source_name", F.col("fetch_id").alias("old_id"), F.col("key").alias("old_key"))
     changed = offered.join(cur, "source_name", "left").filter(F.col("old_key").isNull() | (F.col("key") > F.col("old_key"))).cache()
 
-    old_bodies = changed.filter(F.col("old_id").isNotNull()).select(F.col("old_id").alias("fetch_id"), "is_general")
-    new_bodies = changed.select("fetch_id", "is_general")
-    gone = _sets(feed_lines, old_bodies).select("domain", "is_general", F.lit(-1).alias("d"))
-    come = _sets(feed_lines, new_bodies).select("domain", "is_general", F.lit(1).alias("d"))
-    delta = gone.unionByName(come).groupBy("domain").agg(
-        F.sum("d").alias("d_all"), F.sum(F.when(F.col("is_general"), F.col("d")).otherwise(0)).alias("d_general")
-    )
-    counts = store.read("counts", COUNTS_SCHEMA)
-    fresh = delta.join(counts.select("domain"), "domain", "left_anti").select("domain")
-    flags = allow.flag_allowlisted(fresh, rules).select("domain", F.col("allowlisted").alias("new_flag"))
+    delta = allow.flag_allowlisted(_changes(feed_lines, changed), rules)
     merged = (
-        counts.join(delta, "domain", "full_outer")
-        .join(flags, "domain", "left")
+        store.read("counts", COUNTS_SCHEMA)
+        .join(delta.select("domain", "d_all", "d_general", F.col("allowlisted").alias("new_flag")), "domain", "full_outer")
         .select(
             "domain",
             (F.coalesce("n_all", F.lit(0)) + F.coalesce("d_all", F.lit(0))).cast("bigint").alias("n_all"),

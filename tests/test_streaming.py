@@ -8,10 +8,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from hostsift.operators import state
-from hostsift.streaming import alerts, keyed, records
+from hostsift.streaming import alerts, keyed, records, tiers
 from hostsift.streaming.runner import FETCH_SCHEMA, fetch_stream
+from hostsift.streaming.store import StateStore
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 
@@ -159,3 +161,26 @@ def test_keyed_state_keeps_unknown_stored_dates(spark):
     assert (a.fetch_count, a.change_count, a.last_changed_at) == (5, 2, None)
     assert a.last_fetch_at == (T0 + dt.timedelta(hours=3)).replace(tzinfo=None)
     assert (g.fetch_count, g.last_fetch_at, g.late_ignored) == (1, None, 0)
+
+
+def test_tier_counts_read_lines_once_per_batch(spark):
+    """Counts after every batch, with an allowlisted domain, one that leaves and a feed that is not general."""
+    catalog = spark.createDataFrame([("alpha", 1, True), ("beta", 2, False)], "source_name string, source_id bigint, is_general boolean")
+    rules = spark.createDataFrame([("x.org", True)], "rule_domain string, is_wildcard boolean")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(line):
+        read.add(1)
+        return line
+
+    lines = _lines(spark).withColumn("line", F.udf(count, "string").asNondeterministic()("line"))
+    store = StateStore(spark, tempfile.mkdtemp(prefix="hostsift-tiers-", dir="/tmp"))
+    got = []
+    for i, records_in in enumerate([*SLICES, SLICES[0]]):
+        before = read.value
+        batch = spark.createDataFrame(records_in, FETCH_SCHEMA)
+        store.commit(i, tiers.tier_counts_batch(batch, i, store, catalog, lines, rules))
+        got.append((*tiers.current_summary(store).first(), read.value - before))
+    # Bodies: alpha 2; then alpha 5 for 2 and beta 3; then beta 7 for 3, as fetch 4 is late; then nothing new.
+    assert [g[:3] for g in got] == [(2, 2, 0), (1, 1, 1), (2, 1, 0), (2, 1, 0)]
+    assert all(g[3] <= lines.count() for g in got)  # no line is read twice for one batch
