@@ -82,11 +82,19 @@ class WordTable:
         self.end = int(self.rank[self.find(np.array([END]))[0]])
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
-        """Place in the table of each token (-1: not a frequent word)."""
-        if not len(self.words):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
+        """Place in the table of each token (-1: not a frequent word).
+
+        Tokens are looked up in sorted order, so that neighbours read the same part of the table.
+        """
+        found = np.full(len(tokens), -1)
+        if len(self.words):
+            order = np.argsort(tokens)
+            tokens = tokens[order]
+            at = np.searchsorted(self.words, tokens)
+            np.minimum(at, len(self.words) - 1, out=at)
+            at[self.words[at] != tokens] = -1
+            found[order] = at
+        return found
 
     def top_pairs(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of neighbours, and which are two top words; a text follows an end."""

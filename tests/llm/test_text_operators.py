@@ -177,6 +177,18 @@ def test_likeness_of_odd_rows_equals_brute_force(spark):
     assert sorted(((r.doc_id or 0, round(r.near_next, 9)) for r in got)) == sorted((i or 0, round(x, 9)) for i, x in want)
 
 
+def test_word_table_finds_repeated_and_unknown_words():
+    draw = np.random.default_rng(6)
+    known = draw.integers(1, 2**63, 500).astype(np.uint64) * np.uint64(2)
+    table = language_model.WordTable(known, np.arange(1, 501), 125_250, 500)
+    tokens = np.concatenate([draw.choice(known, 2000), draw.choice(known, 300) + np.uint64(1), np.array([0, 2**64 - 1], np.uint64)])
+    draw.shuffle(tokens)
+    place = {int(w): i for i, w in enumerate(sorted(known))}
+    assert table.find(tokens).tolist() == [place.get(int(t), -1) for t in tokens]
+    assert table.find(tokens[:0]).tolist() == []
+    assert language_model.WordTable(known[:0], np.arange(0), 0, 0).find(tokens[:3]).tolist() == [-1] * 3
+
+
 def test_mix_reaches_targets(spark, docs, none):
     draw = random.Random(3)
     data = [(i, " ".join(["w"] * draw.randint(1, 60)), "abcd"[min(3, draw.randrange(8))], "x") for i in range(4000)]
